@@ -23,9 +23,10 @@ OFFSET = "months_since_first_purchase"
 REVENUE_TYPE = "decimal(38,6)"
 
 
-def customer_month_cells(rollup: DataFrame, labelled: DataFrame) -> DataFrame:
+def customer_month_cells(rollup: DataFrame, labelled: DataFrame, scope=()) -> DataFrame:
     """Rollup rows with the customer's cohort labels, month offset and repeat flag."""
     facts = labelled.select(
+        *scope,
         "customer_email", "first_order_id", "first_purchase_day", "month_cohort", "product_cohort"
     )
     first = F.col("first_order_id")
@@ -39,7 +40,8 @@ def customer_month_cells(rollup: DataFrame, labelled: DataFrame) -> DataFrame:
         | differs("min_order_id")
         | differs("max_order_id")
     )
-    return rollup.join(facts, "customer_email").select(
+    return rollup.join(facts, [*scope, "customer_email"]).select(
+        *scope,
         "customer_email",
         "month_cohort",
         "product_cohort",
@@ -50,29 +52,29 @@ def customer_month_cells(rollup: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def cohort_cells(rollup: DataFrame, labelled: DataFrame, cohort_types=COHORT_TYPES) -> DataFrame:
+def cohort_cells(rollup: DataFrame, labelled: DataFrame, cohort_types=COHORT_TYPES, scope=()) -> DataFrame:
     """One row per existing cell: exact ``revenue`` (0 when every amount is null) and
     ``repeat_purchasers``, the distinct customers with a repeat line in the cell."""
-    rows = explode_cohorts(customer_month_cells(rollup, labelled), cohort_types)
-    return rows.groupBy("cohort_type", "cohort", OFFSET).agg(
+    rows = explode_cohorts(customer_month_cells(rollup, labelled, scope), cohort_types)
+    return rows.groupBy(*scope, "cohort_type", "cohort", OFFSET).agg(
         F.coalesce(F.sum("revenue"), F.lit(0).cast(REVENUE_TYPE)).alias("revenue"),
         F.count_if("has_repeat").alias("repeat_purchasers"),
     )
 
 
-def cohort_sizes(labelled: DataFrame, cohort_types=COHORT_TYPES) -> DataFrame:
+def cohort_sizes(labelled: DataFrame, cohort_types=COHORT_TYPES, scope=()) -> DataFrame:
     """Distinct customers per cohort. Each customer has one cohort per type, so a count of
     customer rows is the exact distinct count."""
-    rows = explode_cohorts(labelled.select("month_cohort", "product_cohort"), cohort_types)
-    return rows.groupBy("cohort_type", "cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    rows = explode_cohorts(labelled.select(*scope, "month_cohort", "product_cohort"), cohort_types)
+    return rows.groupBy(*scope, "cohort_type", "cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
 
 
-def with_cumulative_revenue(cells: DataFrame) -> DataFrame:
+def with_cumulative_revenue(cells: DataFrame, scope=()) -> DataFrame:
     """Add ``cumulative_revenue``: the exact running revenue of the cohort over its existing
     cells up to this offset. A cohort has at most one cell per month of the calendar span, so
     the window partitions are small."""
     running = (
-        Window.partitionBy("cohort_type", "cohort")
+        Window.partitionBy(*scope, "cohort_type", "cohort")
         .orderBy(OFFSET)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

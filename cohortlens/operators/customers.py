@@ -49,7 +49,7 @@ def purchase_order() -> list[Column]:
     ]
 
 
-def customer_month_rollup(report: DataFrame) -> DataFrame:
+def customer_month_rollup(report: DataFrame, scope=()) -> DataFrame:
     """One row per (customer, calendar month) of report lines.
 
     Carries what cohort reports and first purchases need: revenue (exact, null when every
@@ -58,7 +58,7 @@ def customer_month_rollup(report: DataFrame) -> DataFrame:
     """
     key = purchase_order_key()
     order_id, title = F.col("order_id"), F.col("product_title")
-    return report.groupBy("customer_email", purchase_month("sale_day").alias("month")).agg(
+    return report.groupBy(*scope, "customer_email", purchase_month("sale_day").alias("month")).agg(
         F.sum("amount").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(order_id.isNull()).alias("lines_without_order"),
@@ -72,9 +72,9 @@ def customer_month_rollup(report: DataFrame) -> DataFrame:
     )
 
 
-def customers_from_rollup(rollup: DataFrame) -> DataFrame:
+def customers_from_rollup(rollup: DataFrame, scope=()) -> DataFrame:
     """Customer first purchases from a month rollup, plus line count and revenue."""
-    return rollup.groupBy("customer_email").agg(
+    return rollup.groupBy(*scope, "customer_email").agg(
         F.max_by("order_pick", "order_key").alias("first_order_id"),
         F.min("first_day").alias("first_purchase_day"),
         F.max_by("title_pick", "title_key").alias("first_product"),
@@ -83,11 +83,11 @@ def customers_from_rollup(rollup: DataFrame) -> DataFrame:
     )
 
 
-def customer_first_purchase(report: DataFrame) -> DataFrame:
+def customer_first_purchase(report: DataFrame, scope=()) -> DataFrame:
     """One row per customer: first order id, first purchase day, first product, line count."""
     key = purchase_order_key()
     order_id, title = F.col("order_id"), F.col("product_title")
-    return report.groupBy("customer_email").agg(
+    return report.groupBy(*scope, "customer_email").agg(
         F.max_by(order_id, F.when(order_id.isNotNull(), key)).alias("first_order_id"),
         F.min("sale_day").alias("first_purchase_day"),
         F.max_by(title, F.when(title.isNotNull(), key)).alias("first_product"),
@@ -95,44 +95,49 @@ def customer_first_purchase(report: DataFrame) -> DataFrame:
     )
 
 
-def fill_first_product(customers: DataFrame, buckets: int | None = None) -> DataFrame:
+def fill_first_product(customers: DataFrame, scope=(), buckets: int | None = None) -> DataFrame:
     """Fill missing first products from neighbouring customers in email order.
 
     A customer without any product title takes the first product of the nearest earlier
     customer (by email, code-point order) that has one; when no earlier customer has one, the
     nearest later. This mirrors a forward-then-backward fill over the whole customer table;
     it can give a customer another customer's product, and the product reports depend on it.
+    With a ``scope`` (such as a brand), each scope is filled on its own.
 
-    Customers are range-partitioned by email into ``buckets`` order-preserving buckets, filled
-    within each bucket, and the value carried into a bucket comes from a summary with one row
-    per bucket, so no task sees more than one bucket of customers. Adds ``first_product``
-    (filled), ``own_first_product`` and ``borrowed``.
+    Customers are range-partitioned by (scope, email) into ``buckets`` order-preserving buckets
+    and filled within each bucket. The value carried into a bucket comes from a summary with one
+    row per (bucket, scope), so no task sees more than one bucket of customers. Adds
+    ``first_product`` (filled), ``own_first_product`` and ``borrowed``.
     """
+    scope = list(scope)
     spark = customers.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    email, product = F.col("customer_email"), F.col("first_product")
+    email = F.col("customer_email")
     ranged = (
         customers.withColumnRenamed("first_product", "own_first_product")
-        .repartitionByRange(buckets, "customer_email")
+        .repartitionByRange(buckets, *scope, "customer_email")
         .withColumn("_bucket", F.spark_partition_id())
     )
     own = F.col("own_first_product")
-    summary = ranged.groupBy("_bucket").agg(
+    summary = ranged.groupBy(*scope, "_bucket").agg(
         F.max_by(own, F.when(own.isNotNull(), email)).alias("_bucket_last"),
         F.min_by(own, F.when(own.isNotNull(), email)).alias("_bucket_first"),
     )
-    # The summary has one row per bucket, so a window over all of it is small by construction.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The summary has one row per (scope, bucket): a scope spans at most all buckets.
+    by_scope = Window.partitionBy(*scope) if scope else Window.partitionBy()
+    earlier = by_scope.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_scope.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = summary.select(
+        *scope,
         "_bucket",
         F.last("_bucket_last", ignorenulls=True).over(earlier).alias("_carry_in"),
         F.first("_bucket_first", ignorenulls=True).over(whole).alias("_first_known"),
     )
-    within = Window.partitionBy("_bucket").orderBy(email).rowsBetween(Window.unboundedPreceding, -1)
-    filled = ranged.withColumn("_prev", F.last(own, ignorenulls=True).over(within)).join(
-        F.broadcast(summary), "_bucket"
+    within = (
+        Window.partitionBy("_bucket", *scope).orderBy(email).rowsBetween(Window.unboundedPreceding, -1)
     )
+    with_prev = ranged.withColumn("_prev", F.last(own, ignorenulls=True).over(within))
+    filled = with_prev.join(F.broadcast(summary) if not scope else summary, ["_bucket", *scope])
     product = F.coalesce(own, F.col("_prev"), F.col("_carry_in"), F.col("_first_known"))
     keep = [c for c in customers.columns if c != "first_product"]
     return filled.select(
@@ -163,12 +168,12 @@ def cohort_of(cohort_type: str) -> Column:
     raise ValueError(f"Invalid cohort type: {cohort_type!r}")
 
 
-def labelled_customers(customers: DataFrame, cohort_types=COHORT_TYPES) -> DataFrame:
+def labelled_customers(customers: DataFrame, cohort_types=COHORT_TYPES, scope=()) -> DataFrame:
     """Customers with cohort labels; the product fill runs only when product cohorts are asked."""
     for t in cohort_types:
         cohort_of(t)
     if PRODUCT_COHORT in cohort_types:
-        customers = fill_first_product(customers)
+        customers = fill_first_product(customers, scope)
     return label_cohorts(customers)
 
 

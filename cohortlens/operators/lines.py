@@ -22,13 +22,13 @@ LINE_KEY = ["upload_id", "row_num"]
 SALES_FIELDS = ["order_id", "day", "customer_email", "product_title", "total_sales"]
 
 
-def distinct_lines(export_lines: DataFrame) -> DataFrame:
-    """One row per ``(upload_id, row_num)``.
+def distinct_lines(export_lines: DataFrame, scope=()) -> DataFrame:
+    """One row per ``(upload_id, row_num)`` (within each ``scope`` key, when given).
 
     The shuffle is hashed on the line key, which is near-unique, so it stays balanced however
     skewed customers, uploads or brands are.
     """
-    return export_lines.dropDuplicates(LINE_KEY)
+    return export_lines.dropDuplicates([*scope, *LINE_KEY])
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def report_lines(kept: DataFrame) -> DataFrame:
     return kept.filter(F.col("customer_email").isNotNull())
 
 
-def clean_history(export_lines: DataFrame) -> DataFrame:
+def clean_history(export_lines: DataFrame, scope=()) -> DataFrame:
     """Kept lines of a raw line table: de-duplicated, typed and filtered."""
-    return kept_lines(typed_lines(distinct_lines(export_lines)))
+    return kept_lines(typed_lines(distinct_lines(export_lines, scope)))
 
 
 def coerce_sales_amount(export_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@
 * ``customers``: one row per customer with first purchase, cohort labels and line count;
 * ``cells`` and ``sizes``: the cohort cells and cohort sizes of the requested cohort types.
 
-Nothing is computed until a job runs an action.
+With a ``scope`` (for example ``brand_id``), every stage is computed separately per scope key in
+the same job: customers, first purchases, fills and offset sets never cross scopes. Nothing is
+computed until a job runs an action.
 """
 
 from __future__ import annotations
@@ -30,13 +32,14 @@ from cohortlens.operators.lines import clean_history, report_lines
 class CohortModel:
     """Lazy cohort stages over a raw export-lines table."""
 
-    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES):
+    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES, scope=()):
         self.export_lines = export_lines
         self.cohort_types = tuple(cohort_types)
+        self.scope = tuple(scope)
 
     @cached_property
     def kept(self) -> DataFrame:
-        return clean_history(self.export_lines)
+        return clean_history(self.export_lines, self.scope)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -44,16 +47,18 @@ class CohortModel:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return customer_month_rollup(self.report)
+        return customer_month_rollup(self.report, self.scope)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return labelled_customers(customers_from_rollup(self.rollup), self.cohort_types)
+        return labelled_customers(
+            customers_from_rollup(self.rollup, self.scope), self.cohort_types, self.scope
+        )
 
     @cached_property
     def cells(self) -> DataFrame:
-        return cohort_cells(self.rollup, self.customers, self.cohort_types)
+        return cohort_cells(self.rollup, self.customers, self.cohort_types, self.scope)
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return cohort_sizes(self.customers, self.cohort_types)
+        return cohort_sizes(self.customers, self.cohort_types, self.scope)

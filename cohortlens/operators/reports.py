@@ -31,59 +31,117 @@ REPORT_TYPES = (LTV, REVENUE, REPEAT_RATE)
 LONG_COLUMNS = ["cohort", "cohort_size", OFFSET, "value"]
 
 
-def _offset_set(cells: DataFrame):
-    return cells.agg(F.sort_array(F.collect_set(OFFSET)).alias("offsets")).scalar()
+def _with_offset_sets(sizes: DataFrame, shown: DataFrame, scope: list[str]) -> DataFrame:
+    """Size rows with the sorted offset set of their scope in ``_offsets``.
+
+    Without a scope the set is a scalar subquery. With one it is a per-scope aggregate joined on
+    the scope key, one row per scope.
+    """
+    offsets = F.sort_array(F.collect_set(OFFSET)).alias("_offsets")
+    if not scope:
+        return sizes.withColumn("_offsets", shown.agg(offsets).scalar())
+    return sizes.join(shown.groupBy(*scope).agg(offsets), scope, "left")
 
 
-def report_long(cells: DataFrame, sizes: DataFrame, cohort_type: str, report_type: str) -> DataFrame:
-    """One report of one cohort type as rows ``(cohort, cohort_size, offset, value)``.
+def report_long(
+    cells: DataFrame, sizes: DataFrame, cohort_type: str, report_type: str, scope=()
+) -> DataFrame:
+    """One report of one cohort type as rows ``(scope..., cohort, cohort_size, offset, value)``.
 
     ``cells`` and ``sizes`` are those of :mod:`cohortlens.operators.cells`. When the report's
     offset set is empty each cohort gets one row with null offset and value.
     """
+    scope = list(scope)
     if cohort_type not in COHORT_TYPES:
         raise ValueError(f"Invalid cohort type: {cohort_type!r}")
     if report_type not in REPORT_TYPES:
         raise ValueError(f"Invalid report type: {report_type!r}")
     mine = cells.filter(F.col("cohort_type") == cohort_type)
     if report_type == LTV:
-        mine = with_cumulative_revenue(mine)
+        mine = with_cumulative_revenue(mine, scope)
     shown = mine.filter(F.col("repeat_purchasers") > 0) if report_type == REPEAT_RATE else mine
-    grid = (
-        sizes.filter(F.col("cohort_type") == cohort_type)
-        .select("cohort", "cohort_size")
-        .withColumn("_offsets", _offset_set(shown))
-        .select("cohort", "cohort_size", F.explode_outer("_offsets").alias(OFFSET))
+    mine_sizes = sizes.filter(F.col("cohort_type") == cohort_type).select(*scope, "cohort", "cohort_size")
+    grid = _with_offset_sets(mine_sizes, shown, scope).select(
+        *scope, "cohort", "cohort_size", F.explode_outer("_offsets").alias(OFFSET)
     )
     size = F.col("cohort_size")
     if report_type == REVENUE:
-        values = mine.select("cohort", OFFSET, F.col("revenue").cast("double").alias("_v"))
+        values = mine.select(*scope, "cohort", OFFSET, F.col("revenue").cast("double").alias("_v"))
         value = F.coalesce(F.col("_v"), F.lit(0.0))
     elif report_type == LTV:
-        values = mine.select("cohort", OFFSET, F.col("cumulative_revenue").cast("double").alias("_v"))
+        values = mine.select(*scope, "cohort", OFFSET, F.col("cumulative_revenue").cast("double").alias("_v"))
         value = F.coalesce(F.col("_v") / size, F.lit(0.0))
     else:
-        values = shown.select("cohort", OFFSET, F.col("repeat_purchasers").cast("double").alias("_v"))
-        any_repeat = F.max(F.col("_v").isNotNull()).over(Window.partitionBy("cohort"))
+        values = shown.select(*scope, "cohort", OFFSET, F.col("repeat_purchasers").cast("double").alias("_v"))
+        any_repeat = F.max(F.col("_v").isNotNull()).over(Window.partitionBy(*scope, "cohort"))
         value = F.when(any_repeat, F.coalesce(F.col("_v") / size, F.lit(0.0)))
-    return grid.join(values, ["cohort", OFFSET], "left").select(
-        "cohort", "cohort_size", F.col(OFFSET).cast("int").alias(OFFSET), value.alias("value")
+    return grid.join(values, [*scope, "cohort", OFFSET], "left").select(
+        *scope, "cohort", "cohort_size", F.col(OFFSET).cast("int").alias(OFFSET), value.alias("value")
+    )
+
+
+def cohort_cells_long(cells: DataFrame, sizes: DataFrame, cohort_types=COHORT_TYPES, scope=()) -> DataFrame:
+    """All three reports of the given cohort types in one long table, in a single pass.
+
+    Per (scope, cohort type) the two offset sets (all cells, repeat cells) are aggregated once;
+    each cohort row then expands to its report grid and is joined with its cells once, instead
+    of one grid and join per report.
+    """
+    scope = list(scope)
+    unit = [*scope, "cohort_type"]
+    cells = with_cumulative_revenue(cells.filter(F.col("cohort_type").isin(*cohort_types)), scope)
+    offsets = cells.groupBy(*unit).agg(
+        F.sort_array(F.collect_set(OFFSET)).alias("_all"),
+        F.sort_array(F.collect_set(F.when(F.col("repeat_purchasers") > 0, F.col(OFFSET)))).alias("_rep"),
     )
+    repeaters = cells.groupBy(*unit, "cohort").agg(F.max(F.col("repeat_purchasers") > 0).alias("_any_repeat"))
 
+    def tagged(report_type, arr):
+        return F.transform(arr, lambda k: F.struct(F.lit(report_type).alias("report_type"), k.alias(OFFSET)))
 
-def cohort_cells_long(cells: DataFrame, sizes: DataFrame, cohort_types=COHORT_TYPES) -> DataFrame:
-    """All reports of the given cohort types in one long table tagged with both types."""
-    parts = [
-        report_long(cells, sizes, t, r).select(
-            F.lit(t).alias("cohort_type"), F.lit(r).alias("report_type"), *LONG_COLUMNS
+    rep_or_none = F.when(F.size("_rep") > 0, F.col("_rep")).otherwise(F.array(F.lit(None).cast("int")))
+    grid = (
+        sizes.filter(F.col("cohort_type").isin(*cohort_types))
+        .join(offsets, unit, "left")
+        .join(repeaters, [*unit, "cohort"], "left")
+        .select(
+            *unit,
+            "cohort",
+            "cohort_size",
+            "_any_repeat",
+            F.inline(
+                F.concat(
+                    tagged(LTV, F.coalesce("_all", F.array().cast("array<int>"))),
+                    tagged(REVENUE, F.coalesce("_all", F.array().cast("array<int>"))),
+                    tagged(REPEAT_RATE, F.coalesce(rep_or_none, F.array(F.lit(None).cast("int")))),
+                )
+            ),
         )
-        for t in cohort_types
-        for r in REPORT_TYPES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    joined = grid.join(cells, [*unit, "cohort", OFFSET], "left")
+    size = F.col("cohort_size")
+    value = (
+        F.when(F.col("report_type") == REVENUE, F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)))
+        .when(F.col("report_type") == LTV, F.coalesce(F.col("cumulative_revenue").cast("double") / size, F.lit(0.0)))
+        .otherwise(
+            F.when(
+                F.coalesce(F.col("_any_repeat"), F.lit(False)),
+                F.coalesce(
+                    F.when(F.col("repeat_purchasers") > 0, F.col("repeat_purchasers").cast("double")) / size,
+                    F.lit(0.0),
+                ),
+            )
+        )
+    )
+    return joined.select(
+        *scope,
+        "cohort_type",
+        "report_type",
+        "cohort",
+        "cohort_size",
+        F.col(OFFSET).cast("int").alias(OFFSET),
+        value.alias("value"),
+    )
 
 
 def fixed_matrix(cells: DataFrame, sizes: DataFrame, cohort_type: str, report_type: str, offsets=range(13)) -> DataFrame:
