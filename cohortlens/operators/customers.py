@@ -95,6 +95,29 @@ def customer_first_purchase(report: DataFrame, scope=()) -> DataFrame:
     )
 
 
+# Sampled emails per fill bucket when choosing bucket bounds; more gives more even buckets.
+BOUND_SAMPLES_PER_BUCKET = 20
+
+
+def email_bucket_bounds(customers: DataFrame, buckets: int, seed: int = 7) -> list[str]:
+    """Sorted email bounds that split customers into about ``buckets`` even, ordered buckets.
+
+    Taken from a random sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets`` emails, so
+    what reaches the driver is bounded by the bucket count, not by the data.
+    """
+    total = customers.count()
+    if total == 0 or buckets <= 1:
+        return []
+    wanted = BOUND_SAMPLES_PER_BUCKET * buckets
+    fraction = min(1.0, wanted / total)
+    sample = sorted(
+        r[0]
+        for r in customers.select("customer_email").sample(fraction=fraction, seed=seed).limit(2 * wanted).collect()
+    )
+    step = max(1, len(sample) // buckets)
+    return sorted(set(sample[step::step]))
+
+
 def fill_first_product(customers: DataFrame, scope=(), buckets: int | None = None) -> DataFrame:
     """Fill missing first products from neighbouring customers in email order.
 
@@ -104,20 +127,22 @@ def fill_first_product(customers: DataFrame, scope=(), buckets: int | None = Non
     it can give a customer another customer's product, and the product reports depend on it.
     With a ``scope`` (such as a brand), each scope is filled on its own.
 
-    Customers are range-partitioned by (scope, email) into ``buckets`` order-preserving buckets
-    and filled within each bucket. The value carried into a bucket comes from a summary with one
-    row per (bucket, scope), so no task sees more than one bucket of customers. Adds
-    ``first_product`` (filled), ``own_first_product`` and ``borrowed``.
+    Customers are cut into ``buckets`` ordered email ranges whose bounds come from a sample
+    (:func:`email_bucket_bounds`), and filled within each bucket. The value carried into a bucket
+    comes from a summary with one row per (scope, bucket), so no task holds more than one bucket
+    of customers. The bucket of a customer is a fixed function of its email, so every read of
+    the customers agrees on it. Adds ``first_product`` (filled), ``own_first_product`` and
+    ``borrowed``. Reads ``customers`` three times (count, sample, fill): pass a stored table.
     """
     scope = list(scope)
     spark = customers.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     email = F.col("customer_email")
-    ranged = (
-        customers.withColumnRenamed("first_product", "own_first_product")
-        .repartitionByRange(buckets, *scope, "customer_email")
-        .withColumn("_bucket", F.spark_partition_id())
+    bounds = email_bucket_bounds(customers, buckets)
+    bucket = (
+        F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= email)) if bounds else F.lit(0)
     )
+    ranged = customers.withColumnRenamed("first_product", "own_first_product").withColumn("_bucket", bucket)
     own = F.col("own_first_product")
     summary = ranged.groupBy(*scope, "_bucket").agg(
         F.max_by(own, F.when(own.isNotNull(), email)).alias("_bucket_last"),

@@ -1,9 +1,12 @@
 """Sales lines: de-duplication, typing and the filters that decide which lines count.
 
 A *line* is one data row of a sales export, identified by ``(upload_id, row_num)``. A loader
-retry can store a row twice under the same key; the copies are identical, so one is kept. Whole
-exports uploaded twice have different upload ids and are kept twice on purpose: that is what the
-shop uploaded, and revenue counts it twice.
+retry can store a row twice under the same key; the table guarantees such copies are identical,
+so de-duplicating whole rows keeps exactly one per key. That is a hash aggregation with no
+per-key buffer, cheaper than picking one row per key, and because every copy is typed and
+filtered the same way, lines are typed and filtered before the shuffle, so dropped lines and
+raw text never cross the network. Whole exports uploaded twice have different upload ids and
+are kept twice on purpose: that is what the shop uploaded, and revenue counts it twice.
 
 Filters, in the order every report applies them:
 
@@ -25,10 +28,11 @@ SALES_FIELDS = ["order_id", "day", "customer_email", "product_title", "total_sal
 def distinct_lines(export_lines: DataFrame, scope=()) -> DataFrame:
     """One row per ``(upload_id, row_num)`` (within each ``scope`` key, when given).
 
-    The shuffle is hashed on the line key, which is near-unique, so it stays balanced however
-    skewed customers, uploads or brands are.
+    Rows sharing a line key are identical copies, so this is a whole-row ``distinct``. The
+    shuffle is hashed on whole rows, which are near-unique, so it stays balanced however skewed
+    customers, uploads or brands are. ``scope`` columns, when given, are part of the row.
     """
-    return export_lines.dropDuplicates([*scope, *LINE_KEY])
+    return export_lines.distinct()
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -67,14 +71,23 @@ def report_lines(kept: DataFrame) -> DataFrame:
     return kept.filter(F.col("customer_email").isNotNull())
 
 
+KEPT_COLUMNS = ["order_id", "customer_email", "product_title", "amount", "sale_day"]
+
+
 def clean_history(export_lines: DataFrame, scope=()) -> DataFrame:
-    """Kept lines of a raw line table: de-duplicated, typed and filtered."""
-    return kept_lines(typed_lines(distinct_lines(export_lines, scope)))
+    """Kept lines of a raw line table: typed, filtered, then de-duplicated.
+
+    Columns: the scope columns, ``upload_id``, ``row_num`` and the typed ``order_id``,
+    ``customer_email``, ``product_title``, ``amount`` and ``sale_day``.
+    """
+    raw = export_lines.select(*scope, *LINE_KEY, *SALES_FIELDS)
+    kept = kept_lines(typed_lines(raw)).select(*scope, *LINE_KEY, *KEPT_COLUMNS)
+    return distinct_lines(kept, scope)
 
 
 def coerce_sales_amount(export_lines: DataFrame) -> DataFrame:
     """Every line with its raw ``total_sales`` and the exact decimal ``amount``."""
-    return distinct_lines(export_lines).select(
+    return distinct_lines(export_lines.select(*LINE_KEY, "total_sales")).select(
         *LINE_KEY, "total_sales", coerce_amount("total_sales").alias("amount")
     )
 
@@ -82,7 +95,7 @@ def coerce_sales_amount(export_lines: DataFrame) -> DataFrame:
 def parse_sale_days(export_lines: DataFrame) -> DataFrame:
     """Lines whose day parses, with the raw ``day`` and the wall-clock ``sale_day``."""
     return (
-        distinct_lines(export_lines)
+        distinct_lines(export_lines.select(*LINE_KEY, "day"))
         .select(*LINE_KEY, "day", parse_sale_day("day").alias("sale_day"))
         .filter(F.col("sale_day").isNotNull())
     )
@@ -90,23 +103,19 @@ def parse_sale_days(export_lines: DataFrame) -> DataFrame:
 
 def drop_empty_lines(export_lines: DataFrame) -> DataFrame:
     """Lines that are not empty, with their title (missing as null) and amount."""
-    return (
-        distinct_lines(export_lines)
-        .select(
+    return distinct_lines(
+        export_lines.select(
             *LINE_KEY,
             present("product_title").alias("product_title"),
             coerce_amount("total_sales").alias("amount"),
-        )
-        .filter(~is_empty_line())
+        ).filter(~is_empty_line())
     )
 
 
 def drop_guest_lines(export_lines: DataFrame) -> DataFrame:
     """Lines with a customer email, written exactly as exported (no trimming or case folding)."""
-    return (
-        distinct_lines(export_lines)
-        .filter(~is_missing("customer_email"))
-        .select(*LINE_KEY, "customer_email")
+    return distinct_lines(
+        export_lines.filter(~is_missing("customer_email")).select(*LINE_KEY, "customer_email")
     )
 
 

@@ -9,8 +9,13 @@
 * ``cells`` and ``sizes``: the cohort cells and cohort sizes of the requested cohort types.
 
 With a ``scope`` (for example ``brand_id``), every stage is computed separately per scope key in
-the same job: customers, first purchases, fills and offset sets never cross scopes. Nothing is
-computed until a job runs an action.
+the same job: customers, first purchases, fills and offset sets never cross scopes.
+
+Without a ``stage_folder`` nothing is computed until a job runs an action. With one, the stages
+that several later steps read (rollup, customers, cells, sizes) are written there as Parquet
+tables the first time they are asked for and read back from then on: each is computed once, the
+plans that follow start from small tables, and a lost executor only costs the stage it was in.
+The folder should lie under the cluster's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -32,10 +37,18 @@ from cohortlens.operators.lines import clean_history, report_lines
 class CohortModel:
     """Lazy cohort stages over a raw export-lines table."""
 
-    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES, scope=()):
+    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES, scope=(), stage_folder: str | None = None):
         self.export_lines = export_lines
         self.cohort_types = tuple(cohort_types)
         self.scope = tuple(scope)
+        self.stage_folder = stage_folder.rstrip("/") if stage_folder else None
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stage_folder:
+            return df
+        path = f"{self.stage_folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -47,18 +60,17 @@ class CohortModel:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return customer_month_rollup(self.report, self.scope)
+        return self._staged("rollup", customer_month_rollup(self.report, self.scope))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return labelled_customers(
-            customers_from_rollup(self.rollup, self.scope), self.cohort_types, self.scope
-        )
+        customers = self._staged("first_purchases", customers_from_rollup(self.rollup, self.scope))
+        return self._staged("customers", labelled_customers(customers, self.cohort_types, self.scope))
 
     @cached_property
     def cells(self) -> DataFrame:
-        return cohort_cells(self.rollup, self.customers, self.cohort_types, self.scope)
+        return self._staged("cells", cohort_cells(self.rollup, self.customers, self.cohort_types, self.scope))
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return cohort_sizes(self.customers, self.cohort_types, self.scope)
+        return self._staged("sizes", cohort_sizes(self.customers, self.cohort_types, self.scope))

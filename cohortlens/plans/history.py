@@ -8,6 +8,8 @@ never join lines at all.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,33 @@ from cohortlens.operators.reports import (
     report_long,
 )
 from cohortlens.operators.skew import attach_per_customer, rank_within_customer
+from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import export_lines
 
 
-def _model(spark: SparkSession, root: str, cohort_types=COHORT_TYPES) -> CohortModel:
-    return CohortModel(export_lines(spark, root), cohort_types)
+def _model(spark: SparkSession, root: str, cohort_types=COHORT_TYPES, staged: bool = False) -> CohortModel:
+    """The cohort stages over a data folder; ``staged`` writes the shared stages to a fresh
+    folder under the checkpoint folder (see :class:`CohortModel`)."""
+    stage = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}" if staged else None
+    return CohortModel(export_lines(spark, root), cohort_types, stage_folder=stage)
+
+
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
+
+    Used for per-customer tables that a per-line job reads several times (the join itself and
+    the hot-customer split), so they are computed once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _line_customers(model: CohortModel, fill: bool) -> DataFrame:
-    """Customers straight from report lines (one aggregation), filled when asked."""
-    customers = first_purchase_of(model.report)
-    return label_cohorts(fill_first_product(customers) if fill else customers)
+    """Customers straight from report lines (one aggregation), filled when asked, staged."""
+    customers = _stage(first_purchase_of(model.report), "customers")
+    return _stage(label_cohorts(fill_first_product(customers)), "filled") if fill else label_cohorts(customers)
 
 
 # Line cleaning ------------------------------------------------------------------------------
@@ -98,14 +116,14 @@ def customer_first_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Customers' first products after borrowing from the nearest customer in email order."""
-    customers = first_purchase_of(_model(spark, root).report)
+    customers = _stage(first_purchase_of(_model(spark, root).report), "customers")
     return fill_first_product(customers).select("customer_email", "first_product", "borrowed")
 
 
 def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each report line's 1-based position in its customer's purchase order."""
     model = _model(spark, root)
-    customers = first_purchase_of(model.report)
+    customers = _line_customers(model, fill=False)
     lines = model.report.select(*L.LINE_KEY, "customer_email", "sale_day", "product_title")
     ranked = rank_within_customer(lines, purchase_order(), customers)
     return ranked.select(*L.LINE_KEY, "customer_email", "seq")
@@ -114,7 +132,7 @@ def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
 def customer_first_day(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with their customer's earliest sale time; null for guests."""
     model = _model(spark, root)
-    customers = first_purchase_of(model.report).select("customer_email", "first_purchase_day", "lines")
+    customers = _line_customers(model, fill=False).select("customer_email", "first_purchase_day", "lines")
     lines = model.kept.select(*L.LINE_KEY, "customer_email", "sale_day")
     return attach_per_customer(lines, customers).select(
         *L.LINE_KEY, "customer_email", "sale_day", F.col("first_purchase_day").alias("first_day")
@@ -140,7 +158,7 @@ def _flagged(model: CohortModel, lines: DataFrame, customers: DataFrame) -> Data
 def flag_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Report lines flagged as part of the customer's first order or as a repeat purchase."""
     model = _model(spark, root)
-    customers = first_purchase_of(model.report).select("customer_email", "first_order_id", "lines")
+    customers = _line_customers(model, fill=False).select("customer_email", "first_order_id", "lines")
     lines = model.report.select(*L.LINE_KEY, "customer_email", "order_id")
     return _flagged(model, lines, customers).select(
         *L.LINE_KEY, "is_first_purchase", (~F.col("is_first_purchase")).alias("is_repeat_purchase")
@@ -209,7 +227,7 @@ def customer_cohort_assignment(spark: SparkSession, root: str) -> DataFrame:
     Lines of the first order are counted by joining per-(customer, order) line counts with the
     customer's first order id, so no per-line join is needed.
     """
-    model = _model(spark, root)
+    model = _model(spark, root, staged=True)
     customers = model.customers
     per_order = (
         model.report.filter(F.col("order_id").isNotNull())
@@ -237,19 +255,19 @@ def customer_cohort_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_cell_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per cohort cell, both cohort types."""
-    return _model(spark, root).cells.select(
+    return _model(spark, root, staged=True).cells.select(
         "cohort_type", "cohort", OFFSET, F.col("revenue").cast("double").alias("total_sales")
     )
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers per cohort, both cohort types."""
-    return _model(spark, root).sizes
+    return _model(spark, root, staged=True).sizes
 
 
 def cohort_repeat_purchasers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers with a repeat line per cohort cell; cells without any are absent."""
-    cells = _model(spark, root).cells
+    cells = _model(spark, root, staged=True).cells
     return cells.filter(F.col("repeat_purchasers") > 0).select(
         "cohort_type", "cohort", OFFSET, F.col("repeat_purchasers").cast("long").alias("repeat_purchasers")
     )
@@ -257,7 +275,7 @@ def cohort_repeat_purchasers(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and running revenue per cohort cell, both cohort types."""
-    cells = with_cumulative_revenue(_model(spark, root).cells)
+    cells = with_cumulative_revenue(_model(spark, root, staged=True).cells)
     return cells.select(
         "cohort_type",
         "cohort",
@@ -269,7 +287,7 @@ def cohort_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
     """Cells with running revenue, cohort size and lifetime value per customer."""
-    model = _model(spark, root)
+    model = _model(spark, root, staged=True)
     return cells_with_sizes(model.cells, model.sizes)
 
 
@@ -277,7 +295,7 @@ def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, root: str, cohort_type: str, report_type: str) -> DataFrame:
-    model = _model(spark, root, (cohort_type,))
+    model = _model(spark, root, (cohort_type,), staged=True)
     return report_long(model.cells, model.sizes, cohort_type, report_type)
 
 
@@ -313,19 +331,19 @@ def repeat_rate_report_by_first_product(spark: SparkSession, root: str) -> DataF
 
 def cohort_cells_long(spark: SparkSession, root: str) -> DataFrame:
     """All six reports in one long table."""
-    model = _model(spark, root)
+    model = _model(spark, root, staged=True)
     return cells_long_of(model.cells, model.sizes)
 
 
 def pivot_cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime-value matrix by first-purchase month, offsets 0 to 12 as columns."""
-    model = _model(spark, root, (MONTH_COHORT,))
+    model = _model(spark, root, (MONTH_COHORT,), staged=True)
     return fixed_matrix(model.cells, model.sizes, MONTH_COHORT, LTV)
 
 
 def align_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-rate matrix by first product, offsets 0 to 12, cohorts without repeats kept."""
-    model = _model(spark, root, (PRODUCT_COHORT,))
+    model = _model(spark, root, (PRODUCT_COHORT,), staged=True)
     return fixed_matrix(model.cells, model.sizes, PRODUCT_COHORT, REPEAT_RATE)
 
 
@@ -337,7 +355,7 @@ APPROX_RSD = 0.01
 
 def approx_cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per cohort from mergeable sketches over the month rollup."""
-    model = _model(spark, root)
+    model = _model(spark, root, staged=True)
     rows = explode_cohorts(customer_month_cells(model.rollup, model.customers))
     return rows.groupBy("cohort_type", "cohort").agg(
         F.approx_count_distinct("customer_email", APPROX_RSD).cast("double").alias("cohort_size_estimate")
@@ -350,7 +368,7 @@ def approx_repeat_rate_report_by_month(spark: SparkSession, root: str) -> DataFr
     Which cells exist, zeros and nulls are decided exactly; only the count of distinct repeat
     purchasers in a cell is an estimate.
     """
-    model = _model(spark, root, (MONTH_COHORT,))
+    model = _model(spark, root, (MONTH_COHORT,), staged=True)
     rows = explode_cohorts(customer_month_cells(model.rollup, model.customers), (MONTH_COHORT,))
     repeaters = F.when(F.col("has_repeat"), F.col("customer_email"))
     cells = rows.groupBy("cohort_type", "cohort", OFFSET).agg(
