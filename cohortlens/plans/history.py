@@ -221,6 +221,21 @@ def months_since_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def customer_month_activity(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer and calendar month with report lines: revenue, lines, lines without
+    an order id, and the first sale time in the month. The (customer, month) rollup every
+    cohort report is built from, as a reusable table."""
+    rollup = _model(spark, root, staged=True).rollup
+    return rollup.select(
+        "customer_email",
+        "month",
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("lines_without_order").cast("long").alias("lines_without_order"),
+        F.col("first_day").alias("first_sale_day"),
+    )
+
+
 def customer_cohort_assignment(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer: both cohort labels, first purchase, line and repeat counts, revenue.
 

@@ -194,6 +194,12 @@ CUSTOMER_COHORT_ASSIGNMENT_SQL = _with(
   CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue
 FROM labelled GROUP BY customer_email"""
 )
+CUSTOMER_MONTH_ACTIVITY_SQL = _with(
+    """SELECT customer_email, CAST(date_trunc('month', sale_day) AS DATE) AS month,
+  CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue, count(*) AS lines,
+  count(*) FILTER (WHERE order_id IS NULL) AS lines_without_order, min(sale_day) AS first_sale_day
+FROM report GROUP BY customer_email, month"""
+)
 COHORT_CELL_REVENUE_SQL = _with(
     "SELECT cohort_type, cohort, months_since_first_purchase, CAST(revenue AS DOUBLE) AS total_sales FROM cells"
 )

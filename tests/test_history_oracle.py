@@ -23,6 +23,7 @@ JOBS = [
     "first_product_cohorts",
     "months_since_first_purchase",
     "customer_cohort_assignment",
+    "customer_month_activity",
     "cohort_cell_revenue",
     "cohort_sizes",
     "cohort_repeat_purchasers",
