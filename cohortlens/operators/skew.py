@@ -70,49 +70,71 @@ def attach_per_customer(
     return hot_part.select(*cols).unionByName(cold_part.select(*cols)).unionByName(guests)
 
 
+# Sampled values per bucket when choosing the bucket bounds of hot customers' lines.
+BOUND_SAMPLES_PER_BUCKET = 20
+
+
+def _sampled_bounds(df: DataFrame, col: str, buckets: int, seed: int = 13) -> list:
+    """Sorted distinct bounds of ``col`` cutting ``df`` into about ``buckets`` even ranges, from
+    a sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets`` values."""
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return []
+    wanted = BOUND_SAMPLES_PER_BUCKET * buckets
+    sample = sorted(
+        r[0]
+        for r in df.select(col).filter(F.col(col).isNotNull()).sample(fraction=min(1.0, wanted / total), seed=seed)
+        .limit(2 * wanted).collect()
+    )
+    step = max(1, len(sample) // buckets)
+    return sorted(set(sample[step::step]))
+
+
 def rank_within_customer(
     lines: DataFrame,
     order: list[Column],
     customers: DataFrame,
+    bucket_by: str = "sale_day",
     count_col: str = "lines",
     limit: int = HOT_KEY_LIMIT,
     floor: int = HOT_ROW_FLOOR,
+    buckets: int | None = None,
     name: str = "seq",
 ) -> DataFrame:
-    """1-based position of each line within its customer in ``order`` (a total order).
-
-    Ordinary customers use a window partitioned by email. Lines of hot customers are instead
-    range-partitioned on ``(email, order)``, so a single customer spans many tasks; a line's
-    position is the count of its customer's lines in earlier partitions plus its position in
-    its own partition. The per-(customer, partition) counts have at most ``limit`` times the
-    partition count rows and are broadcast.
+    """1-based position of each line within its customer in ``order`` (a total order whose
+    first key is ``bucket_by`` ascending).
+
+    Ordinary customers use a window partitioned by email. Lines of hot customers are cut into
+    ``buckets`` ranges of ``bucket_by`` with bounds from a sample, ranked by a window within
+    each (customer, range), and offset by the count of the customer's lines in earlier ranges.
+    Those counts have at most ``limit`` times the range count rows and are broadcast. Bucket
+    bounds are literal values, so every read of the lines agrees on them.
     """
     key = "customer_email"
+    spark = lines.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot, _ = split_hot(customers.select(key, count_col), count_col, limit, floor)
     hot_keys = F.broadcast(hot.select(key))
     known = lines.filter(F.col(key).isNotNull())
 
     cold_lines = known.join(hot_keys, key, "left_anti")
-    window = Window.partitionBy(key).orderBy(*order)
-    cold_ranked = cold_lines.withColumn(name, F.row_number().over(window).cast("long"))
+    cold_ranked = cold_lines.withColumn(
+        name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    )
 
     hot_lines = known.join(hot_keys, key, "left_semi")
-    partitions = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = (
-        hot_lines.repartitionByRange(int(partitions), F.col(key), *order)
-        .sortWithinPartitions(F.col(key), *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    runs = ordered.groupBy(key, "_part").agg(
-        F.count(F.lit(1)).alias("_run_lines"), F.min("_pos").alias("_run_start")
-    )
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn(
-        "_before", F.coalesce(F.sum("_run_lines").over(before), F.lit(0)).cast("long")
+    bounds = _sampled_bounds(hot_lines, bucket_by, buckets)
+    value = F.col(bucket_by)
+    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value)) if bounds else F.lit(0)
+    hot_lines = hot_lines.withColumn("_range", bucket)
+    local = hot_lines.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)).cast("long")
     )
-    hot_ranked = ordered.join(F.broadcast(runs), [key, "_part"]).withColumn(
-        name, (F.col("_before") + F.col("_pos") - F.col("_run_start") + 1).cast("long")
+    runs = hot_lines.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_run_lines"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(key, "_range", F.coalesce(F.sum("_run_lines").over(before), F.lit(0)).cast("long").alias("_before"))
+    hot_ranked = local.join(F.broadcast(runs), [key, "_range"]).withColumn(
+        name, (F.col("_before") + F.col("_local")).cast("long")
     )
     cols = lines.columns + [name]
     return cold_ranked.select(*cols).unionByName(hot_ranked.select(*cols))
