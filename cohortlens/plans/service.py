@@ -83,9 +83,11 @@ def manifest_rows(runs: DataFrame, keys: list[str], brand_text: str = "brand_id"
 def write_report_files(reports: DataFrame, runs: DataFrame, keys: list[str], folder: str) -> None:
     """Write each report matrix of each key as CSV text under ``folder``.
 
-    ``runs`` gives each key its ``run_ts``. One task writes one report file, so a file is read
-    back as a single ordered part: the header line, then cohorts in order.
+    ``runs`` gives each key its ``run_ts`` (one row per key). One task writes one report file,
+    so a file is read back as a single ordered part: the header line, then cohorts in order.
     """
+    if not keys:
+        raise ValueError("write_report_files needs at least one key column")
     lines = render_report_lines(reports, keys).join(runs.select(*keys, "run_ts"), keys)
     named = lines.withColumn(
         "file_name", file_name_column(F.col("report_type"), F.col("cohort_type"), F.col("run_ts"))
@@ -288,6 +290,28 @@ def serve_report_requests(
     return spark.read.parquet(outcomes_path).select("request_id", "status_code", "error")
 
 
+# Report files of a whole history ----------------------------------------------------------
+
+
+def report_csv_sink(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the six reports of a data folder's whole sales history as CSV files, then return
+    the written lines: ``file_name`` and ``line``, the header line first in each file.
+
+    Files go under the checkpoint folder; each is ``cohort``, ``cohort_size`` and one column per
+    offset of that report, cohorts in order.
+    """
+    from cohortlens.plans.history import _model
+    from cohortlens.operators.reports import cohort_cells_long
+
+    out = job_folder(spark, "report_csv_sink", root, run_ts.isoformat())
+    model = _model(spark, root, staged=True)
+    reports = cohort_cells_long(model.cells, model.sizes).withColumn("run", F.lit("history"))
+    runs = spark.createDataFrame([("history", run_ts)], "run string, run_ts timestamp_ntz")
+    write_report_files(reports, runs, ["run"], f"{out}/files")
+    written = spark.read.text(f"{out}/files/run=history")
+    return written.select("file_name", F.col("value").alias("line"))
+
+
 # Jobs over a data folder ------------------------------------------------------------------
 
 

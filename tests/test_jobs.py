@@ -187,3 +187,46 @@ def test_approximate_repeat_rates_keep_exact_cells(spark, root):
             assert approx[k] == v
         else:
             assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_report_files_of_the_whole_history(spark, root):
+    from cohortlens.plans import service as svc
+
+    lines = svc.report_csv_sink(spark, root).collect()
+    names = {r["file_name"] for r in lines}
+    assert names == {f"{r}_{t}_20250115_083000.csv" for r in ("LTV", "Revenue", "Repeat Purchase Rate") for t in ("Month", "First Product Purchased")}
+    long = history.cohort_cells_long(spark, root)
+    for name in names:
+        report_type, cohort_type = name.rsplit("_", 2)[0].split("_", 1)
+        rows = [r["line"] for r in lines if r["file_name"] == name]
+        headers = [r for r in rows if r.startswith("cohort,cohort_size")]
+        assert len(headers) == 1
+        cohorts = long.filter((F.col("report_type") == report_type) & (F.col("cohort_type") == cohort_type)).select("cohort").distinct().count()
+        assert len(rows) == cohorts + 1
+
+
+def test_streams_resume_from_their_checkpoints(spark, root):
+    first_lines = streaming.stream_export_ingest(spark, root).count()
+    again_lines = streaming.stream_export_ingest(spark, root)
+    assert again_lines.count() == first_lines
+    assert again_lines.select("upload_id", "row_num").distinct().count() == first_lines
+    first_cells = sorted(streaming.stream_cohort_revenue_by_month(spark, root).collect())
+    assert sorted(streaming.stream_cohort_revenue_by_month(spark, root).collect()) == first_cells
+
+
+def test_stream_in_several_micro_batches_equals_batch(spark, con, scratch_dir, root):
+    """Lines arrive as several files in a made-up order, in one micro-batch per file."""
+    lines = tables.export_lines(spark, root)
+    src = os.path.join(scratch_dir, "arrivals")
+    for i, part in enumerate([lines.filter(F.col("row_num") % 3 == k) for k in (2, 0, 1)]):
+        part.write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    streaming.maintain_rollup(
+        streaming.read_line_stream(spark, os.path.join(src, "*"), files_per_trigger=1), out, checkpoint, True
+    )
+    latest = streaming._latest_version(spark, out)
+    got = spark.read.parquet(f"{latest}/customers").select(
+        "customer_email", "first_order_id", "first_purchase_day", "first_product"
+    ).toPandas()
+    want = con.execute(history_sql.CUSTOMER_FIRST_PURCHASE_SQL).fetchdf()
+    assert_same_rows(got, want)
