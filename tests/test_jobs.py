@@ -65,6 +65,17 @@ def test_customer_merge_equals_first_purchases(spark, root, con):
     assert_same_rows(got, want)
 
 
+def test_customer_merge_resumes_after_a_stop(spark, root, con, scratch_dir):
+    state = os.path.join(scratch_dir, "customers")
+    uploads, lines = tables.uploads(spark, root), tables.export_lines(spark, root)
+    assert incremental.merge_customers(spark, uploads, lines, state, period="month", max_batches=2) == 1
+    incremental.merge_customers(spark, uploads, lines, state, period="month")
+    got = incremental.stored_state(spark, state, "customers").select(
+        "customer_email", "first_order_id", "first_purchase_day", "first_product"
+    ).toPandas()
+    assert_same_rows(got, con.execute(history_sql.CUSTOMER_FIRST_PURCHASE_SQL).fetchdf())
+
+
 def test_late_upload_restatement_matches_two_recomputes(spark, root, con):
     cutoff = dt.datetime(2021, 1, 1)
     got = incremental.late_upload_restatement(spark, root, cutoff).toPandas()
