@@ -11,8 +11,9 @@ per month offset in the report's offset set:
   cell at that offset. A cohort with no repeat cell at all shows null everywhere, and the offset
   set is that of repeat cells only.
 
-The offset set is the sorted list of offsets observed across all cohorts. It is built inside the
-query as a scalar subquery; its length is bounded by the number of months the history spans.
+The offset set is the sorted list of offsets observed across all cohorts of a cohort type. It is
+built inside the query as a grouped aggregate; its length is bounded by the number of months the
+history spans.
 """
 
 from __future__ import annotations
@@ -32,15 +33,14 @@ LONG_COLUMNS = ["cohort", "cohort_size", OFFSET, "value"]
 
 
 def _with_offset_sets(sizes: DataFrame, shown: DataFrame, scope: list[str]) -> DataFrame:
-    """Size rows with the sorted offset set of their scope in ``_offsets``.
+    """Size rows with the sorted offset set of their (scope, cohort type) in ``_offsets``.
 
-    Without a scope the set is a scalar subquery. With one it is a per-scope aggregate joined on
-    the scope key, one row per scope.
+    The sets are a grouped aggregate, one row per (scope, cohort type), joined on those keys;
+    a set holds at most one entry per month of the history's span.
     """
+    unit = [*scope, "cohort_type"]
     offsets = F.sort_array(F.collect_set(OFFSET)).alias("_offsets")
-    if not scope:
-        return sizes.withColumn("_offsets", shown.agg(offsets).scalar())
-    return sizes.join(shown.groupBy(*scope).agg(offsets), scope, "left")
+    return sizes.join(shown.groupBy(*unit).agg(offsets), unit, "left")
 
 
 def report_long(
@@ -60,7 +60,7 @@ def report_long(
     if report_type == LTV:
         mine = with_cumulative_revenue(mine, scope)
     shown = mine.filter(F.col("repeat_purchasers") > 0) if report_type == REPEAT_RATE else mine
-    mine_sizes = sizes.filter(F.col("cohort_type") == cohort_type).select(*scope, "cohort", "cohort_size")
+    mine_sizes = sizes.filter(F.col("cohort_type") == cohort_type).select(*scope, "cohort_type", "cohort", "cohort_size")
     grid = _with_offset_sets(mine_sizes, shown, scope).select(
         *scope, "cohort", "cohort_size", F.explode_outer("_offsets").alias(OFFSET)
     )
