@@ -50,11 +50,12 @@ def purchase_order() -> list[Column]:
 
 
 def customer_month_rollup(report: DataFrame, scope=()) -> DataFrame:
-    """One row per (customer, calendar month) of report lines.
+    """One row per (customer, calendar month) of the given lines.
 
     Carries what cohort reports and first purchases need: revenue (exact, null when every
-    amount is null), line counts, the order-id range, and the first order id and title of the
-    month with the purchase-order key they were picked by.
+    amount is null), line counts, the order-id range, the first and last sale time, and the
+    first order id and title of the month with the purchase-order key they were picked by.
+    Given kept lines including guests, guests form one row per month with a null email.
     """
     key = purchase_order_key()
     order_id, title = F.col("order_id"), F.col("product_title")
@@ -65,6 +66,7 @@ def customer_month_rollup(report: DataFrame, scope=()) -> DataFrame:
         F.min(order_id).alias("min_order_id"),
         F.max(order_id).alias("max_order_id"),
         F.min("sale_day").alias("first_day"),
+        F.max("sale_day").alias("last_day"),
         F.max(F.when(order_id.isNotNull(), key)).alias("order_key"),
         F.max_by(order_id, F.when(order_id.isNotNull(), key)).alias("order_pick"),
         F.max(F.when(title.isNotNull(), key)).alias("title_key"),

@@ -4,7 +4,8 @@
 
 * ``kept``: de-duplicated, typed, kept lines (guests included);
 * ``report``: kept lines of known customers;
-* ``rollup``: one row per (customer, month) of report lines;
+* ``activity``: one row per (customer, month) of kept lines, guests as a null email;
+* ``rollup``: the rows of ``activity`` with a customer, one per (customer, month) of report lines;
 * ``customers``: one row per customer with first purchase, cohort labels and line count;
 * ``cells`` and ``sizes``: the cohort cells and cohort sizes of the requested cohort types.
 
@@ -12,7 +13,7 @@ With a ``scope`` (for example ``brand_id``), every stage is computed separately
 the same job: customers, first purchases, fills and offset sets never cross scopes.
 
 Without a ``stage_folder`` nothing is computed until a job runs an action. With one, the stages
-that several later steps read (rollup, customers, cells, sizes) are written there as Parquet
+that several later steps read (activity, customers, cells, sizes) are written there as Parquet
 tables the first time they are asked for and read back from then on: each is computed once, the
 plans that follow start from small tables, and a lost executor only costs the stage it was in.
 The folder should lie under the cluster's shared ``spark.checkpoint.dir``.
@@ -23,6 +24,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.operators.cells import cohort_cells, cohort_sizes
 from cohortlens.operators.customers import (
@@ -58,9 +60,13 @@ class CohortModel:
     def report(self) -> DataFrame:
         return report_lines(self.kept)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        return self._staged("activity", customer_month_rollup(self.kept, self.scope))
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return self._staged("rollup", customer_month_rollup(self.report, self.scope))
+        return self.activity.filter(F.col("customer_email").isNotNull())
 
     @cached_property
     def customers(self) -> DataFrame:

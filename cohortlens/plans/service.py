@@ -118,11 +118,12 @@ def run_bundles(
     computed; the returned DataFrames read from there.
     """
     matches = name_upload_matches(names, scope, uploads)
-    lines, parsed = scoped_lines(matches, scope, export_lines, export_files)
-    status = scope_status(names, scope, matches, parsed, CohortModel(lines, COHORT_TYPES, (scope,)))
+    lines, parsed = scoped_lines(matches, scope, export_lines, export_files, stage_folder)
+    model = CohortModel(lines, COHORT_TYPES, (scope,), stage_folder=stage_folder)
+    status = scope_status(names, scope, matches, parsed, model)
     status.write.mode("overwrite").parquet(f"{stage_folder}/status")
     status = spark.read.parquet(f"{stage_folder}/status")
-    reports = scoped_reports(lines, scope, status.filter("ok"), stage_folder)
+    reports = scoped_reports(model, scope, status.filter("ok"))
     return status, reports
 
 
@@ -174,7 +175,8 @@ def report_manifest(
     names = spark.createDataFrame([("brand", brand_name)], "scope string, brand_name string")
     matches = name_upload_matches(names, "scope", uploads)
     lines, parsed = scoped_lines(matches, "scope", export_lines, export_files)
-    status = scope_status(names, "scope", matches, parsed, CohortModel(lines, COHORT_TYPES, ("scope",)))
+    model = CohortModel(lines, COHORT_TYPES, ("scope",))
+    status = scope_status(names, "scope", matches, parsed, model)
     row = status.collect()[0]
     if not row["ok"]:
         raise BrandLoadError(row["error"])
