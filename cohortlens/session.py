@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every cohort job relies on: wall-clock times in UTC and adaptive execution, which
-# coalesces small shuffle partitions and splits skewed join partitions at run time.
+# Settings every cohort job relies on: wall-clock times in UTC; adaptive execution, which
+# coalesces small shuffle partitions and splits skewed join partitions at run time; and the
+# RocksDB state store, which keeps streaming de-duplication and aggregation state on local disk
+# (checkpointed to the shared folder) instead of in executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,12 +37,15 @@ def build_session(master: str | None = None, app_name: str = "cohortlens", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it. Raises when it is not set, rather than
-    falling back to a folder that only one machine can see.
+    Jobs that cut lineage or keep state write below it. On a cluster it must be set: a folder
+    only one machine can see would lose work when executors move. A ``local[...]`` session, whose
+    executors all live in this one process, gets a fresh folder of its own when it is unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cohortlens-checkpoints-"))
     return path.rstrip("/")
 
 
