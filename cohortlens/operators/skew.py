@@ -74,10 +74,9 @@ def attach_per_customer(
 BOUND_SAMPLES_PER_BUCKET = 20
 
 
-def _sampled_bounds(df: DataFrame, col: str, buckets: int, seed: int = 13) -> list:
-    """Sorted distinct bounds of ``col`` cutting ``df`` into about ``buckets`` even ranges, from
-    a sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets`` values."""
-    total = df.count()
+def _sampled_bounds(df: DataFrame, col: str, buckets: int, total: int, seed: int = 13) -> list:
+    """Sorted distinct bounds of ``col`` cutting ``df`` (``total`` rows) into about ``buckets``
+    even ranges, from a sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets`` values."""
     if total == 0 or buckets <= 1:
         return []
     wanted = BOUND_SAMPLES_PER_BUCKET * buckets
@@ -123,7 +122,9 @@ def rank_within_customer(
     )
 
     hot_lines = known.join(hot_keys, key, "left_semi")
-    bounds = _sampled_bounds(hot_lines, bucket_by, buckets)
+    # One number from the per-customer table: how many lines the hot customers hold.
+    hot_total = hot.agg(F.coalesce(F.sum(count_col), F.lit(0))).collect()[0][0]
+    bounds = _sampled_bounds(hot_lines, bucket_by, buckets, int(hot_total))
     value = F.col(bucket_by)
     bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value)) if bounds else F.lit(0)
     hot_lines = hot_lines.withColumn("_range", bucket)
