@@ -241,3 +241,53 @@ def test_stream_in_several_micro_batches_equals_batch(spark, con, scratch_dir, r
     ).toPandas()
     want = con.execute(history_sql.CUSTOMER_FIRST_PURCHASE_SQL).fetchdf()
     assert_same_rows(got, want)
+
+
+def test_all_brands_equals_single_brand_bundles(spark, root, scratch_dir):
+    uploads, lines, files = tables.uploads(spark, root), tables.export_lines(spark, root), tables.export_files(spark, root)
+    brands = tables.brands(spark, root)
+    out = os.path.join(scratch_dir, "all")
+    every = service.all_brands_cohort_reports(spark, brands, uploads, lines, files, out)
+    reported_ids = sorted(r["brand_id"] for r in every.select("brand_id").distinct().collect())
+    assert reported_ids
+    target = brands.filter(F.col("brand_id") == reported_ids[-1]).collect()[0]
+    mine = every.filter(F.col("brand_id") == target["brand_id"]).drop("brand_id").toPandas()
+    alone = service.cohort_report_bundle(
+        spark, uploads, lines, files, os.path.join(scratch_dir, "alone"), brand_name=target["brand_name"], brand_id=str(target["brand_id"])
+    ).toPandas()
+    assert len(alone) > 0
+    assert_same_rows(mine, alone)
+    failures = {r["brand_name"]: r["error"] for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
+    assert "attachment" in failures["Tovmark Outlet"]
+    reported = {r["brand_id"] for r in every.select("brand_id").distinct().collect()}
+    failed_ids = {r["brand_id"] for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
+    assert not reported & failed_ids
+    manifest = spark.read.parquet(os.path.join(out, "manifest"))
+    assert manifest.groupBy("brand_id").count().filter("count != 6").count() == 0
+    assert {r["brand_id"] for r in manifest.select("brand_id").distinct().collect()} == reported
+
+
+def test_served_requests_get_six_files_and_a_manifest(spark, root, scratch_dir):
+    out = os.path.join(scratch_dir, "served")
+    requests = tables.report_requests(spark, root)
+    outcomes = service.serve_report_requests(
+        spark, requests, tables.uploads(spark, root), tables.export_lines(spark, root), tables.export_files(spark, root), out
+    ).collect()
+    ok = [r["request_id"] for r in outcomes if r["status_code"] == 200]
+    assert ok
+    manifest = spark.read.parquet(os.path.join(out, "manifest"))
+    for rid in ok:
+        files = glob.glob(os.path.join(out, "files", f"request_id={rid}", "file_name=*"))
+        assert len(files) == 6
+        assert manifest.filter(F.col("request_id") == rid).count() == 6
+
+
+def test_ingest_writes_lines_and_quarantine(spark):
+    from cohortlens.plans import catalog
+
+    root01 = data_root("sf0.01")
+    lines = catalog.ingest_export_files(spark, root01)
+    assert lines.columns == ["upload_id", "row_num", "order_id", "day", "customer_email", "product_title", "total_sales"]
+    scanned = catalog.sales_csv_scan(spark, root01).select("file_id", "row_num").distinct().count()
+    assert lines.count() == scanned
+    assert lines.select("upload_id", "row_num").distinct().count() == lines.count()
