@@ -142,3 +142,12 @@ def test_duplicate_uploads_are_found_exactly(spark):
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
     got = sorted((r["upload_id"], r["duplicate_of"], r["lines"]) for r in duplicate_uploads(lines).collect())
     assert got == [(11, 10, 2), (13, 10, 2)]
+
+
+def test_name_matches_agree_between_broadcast_and_substring_join_for_any_key(spark):
+    uploads = _uploads(spark)
+    names = spark.createDataFrame([("r1", "Acme"), ("r2", "cme K"), ("r3", ""), ("r4", "Neil")], "scope string, brand_name string")
+    broadcast = sorted(C.name_upload_matches(names, "scope", uploads).collect())
+    joined = sorted(C.name_upload_matches(names, "scope", uploads, broadcast_limit=0).collect())
+    assert broadcast == joined
+    assert [(r["scope"], r["upload_id"]) for r in broadcast] == [("r1", 1), ("r1", 2), ("r1", 4), ("r2", 2), ("r4", 4)]
