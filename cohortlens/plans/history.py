@@ -40,7 +40,7 @@ from cohortlens.session import checkpoint_dir
 from cohortlens.sources.tables import export_lines
 
 
-def _model(spark: SparkSession, root: str, cohort_types=COHORT_TYPES, staged: bool = False) -> CohortModel:
+def history_model(spark: SparkSession, root: str, cohort_types=COHORT_TYPES, staged: bool = False) -> CohortModel:
     """The cohort stages over a data folder; ``staged`` writes the shared stages to a fresh
     folder under the checkpoint folder (see :class:`CohortModel`)."""
     stage = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}" if staged else None
@@ -90,13 +90,13 @@ def drop_guest_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_month(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with the first day of their sale month."""
-    kept = _model(spark, root).kept
+    kept = history_model(spark, root).kept
     return kept.select(*L.LINE_KEY, "sale_day", month_start("sale_day").alias("purchase_month"))
 
 
 def sales_date_range(spark: SparkSession, root: str) -> DataFrame:
     """First and last sale day of the cleaned history, guests included."""
-    return L.sales_date_range(_model(spark, root).kept)
+    return L.sales_date_range(history_model(spark, root).kept)
 
 
 def sales_line_quality_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -109,20 +109,20 @@ def sales_line_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer: first order id, first purchase time and first product."""
-    return first_purchase_of(_model(spark, root).report).select(
+    return first_purchase_of(history_model(spark, root).report).select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product"
     )
 
 
 def fill_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Customers' first products after borrowing from the nearest customer in email order."""
-    customers = _stage(first_purchase_of(_model(spark, root).report), "customers")
+    customers = _stage(first_purchase_of(history_model(spark, root).report), "customers")
     return fill_first_product(customers).select("customer_email", "first_product", "borrowed")
 
 
 def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each report line's 1-based position in its customer's purchase order."""
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=False)
     lines = model.report.select(*L.LINE_KEY, "customer_email", "sale_day", "product_title")
     ranked = rank_within_customer(lines, purchase_order(), customers)
@@ -131,7 +131,7 @@ def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_first_day(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with their customer's earliest sale time; null for guests."""
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=False).select("customer_email", "first_purchase_day", "lines")
     lines = model.kept.select(*L.LINE_KEY, "customer_email", "sale_day")
     return attach_per_customer(lines, customers).select(
@@ -141,7 +141,7 @@ def customer_first_day(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with their customer's first order id, day and (filled) product."""
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=True).select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product", "lines"
     )
@@ -157,7 +157,7 @@ def _flagged(model: CohortModel, lines: DataFrame, customers: DataFrame) -> Data
 
 def flag_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Report lines flagged as part of the customer's first order or as a repeat purchase."""
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=False).select("customer_email", "first_order_id", "lines")
     lines = model.report.select(*L.LINE_KEY, "customer_email", "order_id")
     return _flagged(model, lines, customers).select(
@@ -167,7 +167,7 @@ def flag_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines, typed, with first-purchase facts, first-order flag and purchase month."""
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=True).select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product", "lines"
     )
@@ -190,7 +190,7 @@ def enriched_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_report_lines(spark: SparkSession, root: str, fill: bool) -> DataFrame:
-    model = _model(spark, root)
+    model = history_model(spark, root)
     customers = _line_customers(model, fill=fill).select(
         "customer_email", "first_purchase_day", "month_cohort", "product_cohort", "lines"
     )
@@ -225,7 +225,7 @@ def customer_month_activity(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer and calendar month with report lines: revenue, lines, lines without
     an order id, and the first sale time in the month. The (customer, month) rollup every
     cohort report is built from, as a reusable table."""
-    rollup = _model(spark, root, staged=True).rollup
+    rollup = history_model(spark, root, staged=True).rollup
     return rollup.select(
         "customer_email",
         "month",
@@ -242,7 +242,7 @@ def customer_cohort_assignment(spark: SparkSession, root: str) -> DataFrame:
     Lines of the first order are counted by joining per-(customer, order) line counts with the
     customer's first order id, so no per-line join is needed.
     """
-    model = _model(spark, root, staged=True)
+    model = history_model(spark, root, staged=True)
     customers = model.customers
     per_order = (
         model.report.filter(F.col("order_id").isNotNull())
@@ -270,19 +270,19 @@ def customer_cohort_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_cell_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per cohort cell, both cohort types."""
-    return _model(spark, root, staged=True).cells.select(
+    return history_model(spark, root, staged=True).cells.select(
         "cohort_type", "cohort", OFFSET, F.col("revenue").cast("double").alias("total_sales")
     )
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers per cohort, both cohort types."""
-    return _model(spark, root, staged=True).sizes
+    return history_model(spark, root, staged=True).sizes
 
 
 def cohort_repeat_purchasers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers with a repeat line per cohort cell; cells without any are absent."""
-    cells = _model(spark, root, staged=True).cells
+    cells = history_model(spark, root, staged=True).cells
     return cells.filter(F.col("repeat_purchasers") > 0).select(
         "cohort_type", "cohort", OFFSET, F.col("repeat_purchasers").cast("long").alias("repeat_purchasers")
     )
@@ -290,7 +290,7 @@ def cohort_repeat_purchasers(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and running revenue per cohort cell, both cohort types."""
-    cells = with_cumulative_revenue(_model(spark, root, staged=True).cells)
+    cells = with_cumulative_revenue(history_model(spark, root, staged=True).cells)
     return cells.select(
         "cohort_type",
         "cohort",
@@ -302,7 +302,7 @@ def cohort_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
     """Cells with running revenue, cohort size and lifetime value per customer."""
-    model = _model(spark, root, staged=True)
+    model = history_model(spark, root, staged=True)
     return cells_with_sizes(model.cells, model.sizes)
 
 
@@ -310,7 +310,7 @@ def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, root: str, cohort_type: str, report_type: str) -> DataFrame:
-    model = _model(spark, root, (cohort_type,), staged=True)
+    model = history_model(spark, root, (cohort_type,), staged=True)
     return report_long(model.cells, model.sizes, cohort_type, report_type)
 
 
@@ -346,19 +346,19 @@ def repeat_rate_report_by_first_product(spark: SparkSession, root: str) -> DataF
 
 def cohort_cells_long(spark: SparkSession, root: str) -> DataFrame:
     """All six reports in one long table."""
-    model = _model(spark, root, staged=True)
+    model = history_model(spark, root, staged=True)
     return cells_long_of(model.cells, model.sizes)
 
 
 def pivot_cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime-value matrix by first-purchase month, offsets 0 to 12 as columns."""
-    model = _model(spark, root, (MONTH_COHORT,), staged=True)
+    model = history_model(spark, root, (MONTH_COHORT,), staged=True)
     return fixed_matrix(model.cells, model.sizes, MONTH_COHORT, LTV)
 
 
 def align_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-rate matrix by first product, offsets 0 to 12, cohorts without repeats kept."""
-    model = _model(spark, root, (PRODUCT_COHORT,), staged=True)
+    model = history_model(spark, root, (PRODUCT_COHORT,), staged=True)
     return fixed_matrix(model.cells, model.sizes, PRODUCT_COHORT, REPEAT_RATE)
 
 
@@ -370,7 +370,7 @@ APPROX_RSD = 0.01
 
 def approx_cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per cohort from mergeable sketches over the month rollup."""
-    model = _model(spark, root, staged=True)
+    model = history_model(spark, root, staged=True)
     rows = explode_cohorts(customer_month_cells(model.rollup, model.customers))
     return rows.groupBy("cohort_type", "cohort").agg(
         F.approx_count_distinct("customer_email", APPROX_RSD).cast("double").alias("cohort_size_estimate")
@@ -383,7 +383,7 @@ def approx_repeat_rate_report_by_month(spark: SparkSession, root: str) -> DataFr
     Which cells exist, zeros and nulls are decided exactly; only the count of distinct repeat
     purchasers in a cell is an estimate.
     """
-    model = _model(spark, root, (MONTH_COHORT,), staged=True)
+    model = history_model(spark, root, (MONTH_COHORT,), staged=True)
     rows = explode_cohorts(customer_month_cells(model.rollup, model.customers), (MONTH_COHORT,))
     repeaters = F.when(F.col("has_repeat"), F.col("customer_email"))
     cells = rows.groupBy("cohort_type", "cohort", OFFSET).agg(

@@ -302,11 +302,11 @@ def report_csv_sink(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAUL
     Files go under the checkpoint folder; each is ``cohort``, ``cohort_size`` and one column per
     offset of that report, cohorts in order.
     """
-    from cohortlens.plans.history import _model
+    from cohortlens.plans.history import history_model
     from cohortlens.operators.reports import cohort_cells_long
 
     out = job_folder(spark, "report_csv_sink", root, run_ts.isoformat())
-    model = _model(spark, root, staged=True)
+    model = history_model(spark, root, staged=True)
     reports = cohort_cells_long(model.cells, model.sizes).withColumn("run", F.lit("history"))
     runs = spark.createDataFrame([("history", run_ts)], "run string, run_ts timestamp_ntz")
     write_report_files(reports, runs, ["run"], f"{out}/files")

@@ -235,7 +235,7 @@ def test_stream_in_several_micro_batches_equals_batch(spark, con, scratch_dir, r
     streaming.maintain_rollup(
         streaming.read_line_stream(spark, os.path.join(src, "*"), files_per_trigger=1), out, checkpoint, True
     )
-    latest = streaming._latest_version(spark, out)
+    latest = streaming.latest_version(spark, out)
     got = spark.read.parquet(f"{latest}/customers").select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product"
     ).toPandas()
