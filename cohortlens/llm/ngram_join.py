@@ -69,12 +69,21 @@ def join_similar(
         f"id {kind}, content binary, keys array<long>, signature binary",
     ).checkpoint()
     worded = sketched.where("keys is not null")
-    contents = worded.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    different = worded.join(contents, ["content", "id"]).dropDuplicates(["id"])
+    contents = (
+        worded.groupBy("content")
+        .agg(
+            F.min("id").alias("id"),
+            F.count("*").alias("copies"),
+            F.min_by(F.struct("keys", "signature"), "id").alias("sketch"),
+        )
+        .select("content", "id", "copies", "sketch.*")
+        .checkpoint()
+    )
     texts = source.join(contents.select("id", "copies"), "id")
-    links, classes = similarity.similar_texts(different.select("id", "keys", "signature"), texts, shingles, threshold)
+    links, classes = similarity.similar_texts(contents.select("id", "keys", "signature"), texts, shingles, threshold)
     by_text = (
-        contents.join(links, "id", "left")
+        contents.drop("keys", "signature")
+        .join(links, "id", "left")
         .join(classes.withColumnRenamed("node", "id"), "id", "left")
         .select("content", "copies", "texts", "documents", F.coalesce("component", "id").alias("class_id"))
     )

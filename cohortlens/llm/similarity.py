@@ -82,7 +82,8 @@ def in_cells(members: DataFrame, group: str, size: str, block: int) -> DataFrame
 
 
 def _by_cell(cells: DataFrame) -> DataFrame:
-    return cells.repartition("cell").sortWithinPartitions("cell")
+    """Cells side by side, each by id, so that the first member of a class has its smallest id."""
+    return cells.repartition("cell").sortWithinPartitions("cell", "id")
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
