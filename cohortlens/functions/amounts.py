@@ -16,15 +16,27 @@ from cohortlens.functions.text import is_missing
 
 AMOUNT_TYPE = "decimal(28,6)"
 
-# Sign, integer digits with optional fraction or a bare fraction, optional exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Sign, integer digits with optional fraction or a bare fraction, optional exponent. Ends at the very
+# end of the text: ``$`` would also match before a line break.
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+ZERO_PATTERN = r"^[+-]?[0.]+([eE].*)?\z"
+# Exponents of four digits or more: the number is out of the type's range, or rounds to zero.
+HUGE_EXPONENT = r"[eE]\+?0*[1-9][0-9]{3,}\z"
+TINY_EXPONENT = r"[eE]-0*[1-9][0-9]{3,}\z"
 
 
 def coerce_amount(c: Column | str) -> Column:
     """``decimal(28,6)`` amount of a raw ``total_sales`` field, null for missing or junk text.
 
-    Values too large for the type are null as well, rather than failing the job.
+    Values too large for the type are null as well, and values too small for it are zero, rather than
+    failing the job; extreme exponents are decided here because the cast itself cannot take them.
     """
     c = F.col(c) if isinstance(c, str) else c
     trimmed = F.trim(c)
-    return F.when(~is_missing(c) & trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(AMOUNT_TYPE))
+    value = (
+        F.when(trimmed.rlike(ZERO_PATTERN) | trimmed.rlike(TINY_EXPONENT), F.lit("0"))
+        .when(~trimmed.rlike(HUGE_EXPONENT), trimmed)
+        .try_cast(AMOUNT_TYPE)
+    )
+    return F.when(~is_missing(c) & trimmed.rlike(AMOUNT_PATTERN), value)

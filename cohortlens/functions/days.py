@@ -8,6 +8,8 @@ line is dropped from every report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cohortlens.functions.text import is_missing
 DAY_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?))?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -44,9 +46,14 @@ def parse_sale_day(c: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of time zone."""
-    return F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)
-    )
+    ts = _col(ts)
+    seconds = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A literal ``timestamp_ntz``; a plain datetime literal would pass through the session's zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def purchase_month(ts: Column | str) -> Column:

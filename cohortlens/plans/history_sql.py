@@ -6,8 +6,6 @@ direct way (ordered aggregates, global windows, exact distinct counts, grids by
 it is a second, independent statement of the rules for tests, not a plan to run at scale.
 """
 
-from cohortlens.functions.amounts import AMOUNT_PATTERN
-from cohortlens.functions.days import DAY_PATTERN
 from cohortlens.functions.text import MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -21,18 +19,25 @@ def _present(c: str) -> str:
     return f"CASE WHEN {_missing(c)} THEN NULL ELSE {c} END"
 
 
+# The accepted amounts and day layouts, stated here on their own.
+_AMOUNT = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_DAY = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?))?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?"
+)
+
 _DAY_TEXT = "trim(day, ' ')"
 _WALL = (
-    f"regexp_extract({_DAY_TEXT}, '{DAY_PATTERN}', 1) || "
-    f"coalesce(' ' || nullif(regexp_extract({_DAY_TEXT}, '{DAY_PATTERN}', 2), ''), '')"
+    f"regexp_extract({_DAY_TEXT}, '{_DAY}', 1) || "
+    f"coalesce(' ' || nullif(regexp_extract({_DAY_TEXT}, '{_DAY}', 3), ''), '')"
 )
-_SALE_DAY = f"""CASE WHEN NOT {_missing('day')} AND regexp_full_match({_DAY_TEXT}, '{DAY_PATTERN}')
-        AND coalesce(substr(regexp_extract({_DAY_TEXT}, '{DAY_PATTERN}', 2), 1, 2) < '24', true)
-        AND coalesce(substr(regexp_extract({_DAY_TEXT}, '{DAY_PATTERN}', 2), 4, 2) < '60', true)
-        AND coalesce(nullif(substr(regexp_extract({_DAY_TEXT}, '{DAY_PATTERN}', 2), 7, 2), '') < '60', true)
+_SALE_DAY = f"""CASE WHEN NOT {_missing('day')} AND regexp_full_match({_DAY_TEXT}, '{_DAY}')
+        AND coalesce(substr(regexp_extract({_DAY_TEXT}, '{_DAY}', 3), 1, 2) < '24', true)
+        AND coalesce(substr(regexp_extract({_DAY_TEXT}, '{_DAY}', 3), 4, 2) < '60', true)
+        AND coalesce(nullif(substr(regexp_extract({_DAY_TEXT}, '{_DAY}', 3), 7, 2), '') < '60', true)
       THEN try_cast({_WALL} AS TIMESTAMP) END"""
 _AMOUNT = f"""CASE WHEN NOT {_missing('total_sales')}
-        AND regexp_full_match(trim(total_sales, ' '), '{AMOUNT_PATTERN}')
+        AND regexp_full_match(trim(total_sales, ' '), '{_AMOUNT}')
       THEN try_cast(trim(total_sales, ' ') AS DECIMAL(28,6)) END"""
 
 # Shared steps: distinct lines, typed lines, kept and report lines, customers, filled products,

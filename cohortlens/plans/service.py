@@ -19,23 +19,25 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.days import wall_clock
 from cohortlens.operators.model import CohortModel
 from cohortlens.operators.reports import REPORT_TYPES
 from cohortlens.operators.customers import COHORT_TYPES
 from cohortlens.plans.brands import (
     file_name_column,
-    name_upload_matches,
     render_report_lines,
     scope_status,
     scoped_lines,
     scoped_reports,
 )
-from cohortlens.session import checkpoint_dir
+from cohortlens.session import checkpoint_dir, path_exists
 from cohortlens.sources import tables
+from cohortlens.sources.catalog import name_upload_matches
 from cohortlens.sources.exports import BrandLoadError
 
 DEFAULT_BRAND_NAME = "Halden & Pike"
@@ -142,12 +144,14 @@ def cohort_report_bundle(
 ) -> DataFrame:
     """Build, write and return one brand's six reports; raise :class:`BrandLoadError` on failure.
 
-    Output goes to ``out_folder/<brand_id>_<run time>/``. Returns the long report rows read back
+    Output goes to ``out_folder/<brand_id>_<brand_name>_<run time>/``, which a failed run does not
+    create: intermediate tables stay below the checkpoint folder. Returns the long report rows read back
     from the written table.
     """
     names = spark.createDataFrame([("brand", brand_name)], "scope string, brand_name string")
-    run = f"{out_folder.rstrip('/')}/{_safe(brand_id)}_{run_ts:%Y%m%d_%H%M%S}"
-    status, reports = run_bundles(spark, names, "scope", uploads, export_lines, export_files, f"{run}/stage")
+    run = f"{out_folder.rstrip('/')}/{_safe(brand_id)}_{_safe(brand_name)}_{run_ts:%Y%m%d_%H%M%S}"
+    stage = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}"
+    status, reports = run_bundles(spark, names, "scope", uploads, export_lines, export_files, stage)
     row = status.collect()[0]
     if not row["ok"]:
         raise BrandLoadError(row["error"])
@@ -218,7 +222,7 @@ def all_brands_cohort_reports(
         "start_date",
         "end_date",
         F.col("brand_id").cast("string").alias("brand_text"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        wall_clock(run_ts).alias("run_ts"),
     )
     write_report_files(stored, runs, ["brand_id"], f"{out}/files")
     manifest_rows(runs, ["brand_id"], "brand_text").write.mode("overwrite").partitionBy("brand_id").parquet(
@@ -259,10 +263,7 @@ def serve_report_requests(
     """
     out = out_folder.rstrip("/")
     outcomes_path = f"{out}/outcomes"
-    try:
-        done = spark.read.parquet(outcomes_path)
-    except Exception:
-        done = None
+    done = spark.read.parquet(outcomes_path) if path_exists(spark, outcomes_path) else None
     pending = requests if done is None else requests.join(done.select("request_id"), "request_id", "left_anti")
     checked = pending.join(validate_report_request(pending), "request_id")
     valid = checked.filter("valid").drop("valid", "error")

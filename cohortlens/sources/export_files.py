@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -60,18 +62,18 @@ def decode_export(content: bytes) -> str:
         return content.decode("iso-8859-1")
 
 
-def _unique_header(names: list[str]) -> list[str]:
-    """Header names with repeats made unique as ``name.1``, ``name.2``, ..."""
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        if name in seen:
-            seen[name] += 1
-            out.append(f"{name}.{seen[name]}")
-        else:
-            seen[name] = 0
-            out.append(name)
-    return out
+def _records(text: str) -> Iterator[list[str]]:
+    """CSV records of ``text``. Only LF and CRLF end a record: a lone CR is part of its field.
+
+    The ``csv`` module ends records at a lone CR, so an unused character stands in for it.
+    """
+    csv.field_size_limit(sys.maxsize)  # fields of any length
+    if not re.search("\r(?!\n)", text):
+        yield from csv.reader(io.StringIO(text, newline=""), strict=False)
+        return
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    for record in csv.reader(io.StringIO(re.sub("\r(?!\n)", stand_in, text), newline=""), strict=False):
+        yield [field.replace(stand_in, "\r") for field in record]
 
 
 def parse_export(file_id: int, upload_id: int, content: bytes) -> list[dict]:
@@ -82,12 +84,12 @@ def parse_export(file_id: int, upload_id: int, content: bytes) -> list[dict]:
                      row_num=None, header=None, fields=None)]
 
     try:
-        records = [r for r in csv.reader(io.StringIO(decode_export(content), newline=""), strict=False) if r]
+        records = [r for r in _records(decode_export(content)) if r]
     except csv.Error as e:
         return rejected(f"malformed CSV: {e}")
     if not records:
         return rejected("no header record")
-    header = _unique_header(records[0])
+    header = records[0]
     out = []
     for i, rec in enumerate(records[1:], start=1):
         if len(rec) > len(header):
@@ -131,33 +133,27 @@ def quarantined_files(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("accepted")).select("file_id", "upload_id", "reason")
 
 
-def header_names(parsed: DataFrame) -> DataFrame:
-    """Distinct header names over accepted files."""
-    return (
-        parsed.filter(F.col("accepted"))
-        .select(F.explode("header").alias("field"))
-        .distinct()
-    )
-
-
 def file_sales_lines(parsed: DataFrame) -> DataFrame:
-    """Accepted records as sales lines bound by header name; absent columns are null."""
+    """Accepted records as sales lines bound by header name; absent columns are null.
+
+    Where a header repeats a name, its first column counts.
+    """
     records = parsed.filter(F.col("accepted") & F.col("row_num").isNotNull())
-    by_name = F.map_from_arrays("header", "fields")
+
+    def column(name: str):
+        return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
     return records.select(
         "upload_id",
         "row_num",
-        *[present(F.try_element_at(by_name, F.lit(c))).alias(c) for c in SALES_COLUMNS],
+        *[present(column(c)).alias(c) for c in SALES_COLUMNS],
     )
 
 
 def check_sales_columns(parsed: DataFrame) -> None:
-    """Fail when a sales column is absent from the header of every accepted file.
-
-    Only distinct header names reach the driver, a set bounded by the export layouts in use.
-    """
-    seen = {r[0] for r in header_names(parsed).collect()}
-    accepted_any = parsed.filter(F.col("accepted")).limit(1).count() > 0
-    missing = [c for c in SALES_COLUMNS if c not in seen]
-    if accepted_any and missing:
+    """Fail when a sales column is absent from the header of every accepted file."""
+    held = [F.coalesce(F.bool_or(F.array_contains("header", c)), F.lit(True)).alias(c) for c in SALES_COLUMNS]
+    found = parsed.filter("accepted").agg(*held).first()
+    missing = [c for c in SALES_COLUMNS if not found[c]]
+    if missing:
         raise ValueError(f"sales columns absent from every accepted file: {', '.join(missing)}")
