@@ -36,22 +36,22 @@ def find_repeated_lines(
         .where(r"text rlike '\\S'")
         .withColumn("id", F.unhex(F.md5("text")))
     )
-    different = lines.groupBy("id", "text").agg(F.count("*").alias("copies"))
-    sketches = (
-        different.select("id", "text")
-        .mapInArrow(
-            lambda b: similarity.sketch_batches(b, shingles, BANDS, BAND_VALUES),
-            "id binary, keys array<long>, signature binary",
+    with similarity.early_cleanup(documents.sparkSession):
+        different = lines.groupBy("id", "text").agg(F.count("*").alias("copies"))
+        sketches = (
+            different.select("id", "text")
+            .mapInArrow(
+                lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, signature binary"
+            )
+            .checkpoint()
+        )
+        _, classes = similarity.similar_texts(sketches, different, shingles, threshold, BANDS, BAND_VALUES)
+        grouped = (
+            lines.select("doc", "line", "id")
+            .join(classes.withColumnRenamed("node", "id"), "id", "left")
+            .select("doc", "line", F.coalesce("component", "id").alias("group"))
+            .checkpoint()
         )
-        .checkpoint()
-    )
-    _, classes = similarity.similar_texts(sketches, different, shingles, threshold)
-    grouped = (
-        lines.select("doc", "line", "id")
-        .join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .select("doc", "line", F.coalesce("component", "id").alias("group"))
-        .checkpoint()
-    )
     first = grouped.groupBy("group").agg(F.min(F.struct("doc", "line")).alias("first"))
     return grouped.join(first, "group").select(
         F.col("doc").alias(id_col),

@@ -95,15 +95,6 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, number: int) -> np.ndarray
     return result
 
 
-def prefix_keys(signature: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """For each text and tree, one number for the first ``depth`` values of the tree's signature part."""
-    parts = signature[:, : trees * depth].reshape(len(signature), trees, depth).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(1, trees + 1, dtype=np.uint64), parts.shape[:2])
-    for i in range(depth):
-        keys = _mixed(keys * np.uint64(_BASE) + parts[:, :, i])
-    return keys.view(np.int64)
-
-
 def common_shingles(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many different shingles each pair of texts shares, and how many each text has."""
     texts = len(sizes)

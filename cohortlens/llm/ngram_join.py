@@ -65,29 +65,28 @@ def join_similar(
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     sketched = source.mapInArrow(
-        lambda b: similarity.sketch_batches(_with_content(b), shingles, trees, depth),
-        f"id {kind}, content binary, keys array<long>, signature binary",
+        lambda b: similarity.sketch_batches(_with_content(b), shingles, trees * depth),
+        f"id {kind}, content binary, signature binary",
     ).checkpoint()
-    worded = sketched.where("keys is not null")
+    worded = sketched.where("signature is not null")
     contents = (
         worded.groupBy("content")
         .agg(
             F.min("id").alias("id"),
             F.count("*").alias("copies"),
-            F.min_by(F.struct("keys", "signature"), "id").alias("sketch"),
+            F.min_by("signature", "id").alias("signature"),
         )
-        .select("content", "id", "copies", "sketch.*")
         .checkpoint()
     )
     texts = source.join(contents.select("id", "copies"), "id")
-    links, classes = similarity.similar_texts(contents.select("id", "keys", "signature"), texts, shingles, threshold)
+    links, classes = similarity.similar_texts(contents, texts, shingles, threshold, trees, depth)
     by_text = (
-        contents.drop("keys", "signature")
+        contents.drop("signature")
         .join(links, "id", "left")
         .join(classes.withColumnRenamed("node", "id"), "id", "left")
         .select("content", "copies", "texts", "documents", F.coalesce("component", "id").alias("class_id"))
     )
-    content = F.when(F.col("keys").isNotNull(), F.col("content"))  # no words, no class
+    content = F.when(F.col("signature").isNotNull(), F.col("content"))  # no words, no class
     none = F.lit(0).cast("long")
     return (
         sketched.select("id", content.alias("content"))

@@ -9,10 +9,11 @@ meet in one cell.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import minhash
@@ -22,33 +23,44 @@ from cohortlens.llm.components import connected_components
 SIGNATURE_BLOCK = 1000
 TEXT_BLOCK = 250
 
-# MinHash values kept to tell which texts with a common key are worth an exact comparison.
+# The least number of MinHash values kept, to tell which texts with a common key are worth an exact comparison.
 COMPARED = 64
 
+# Whether Spark deletes the shuffle files of a query when it ends, or when their owner is garbage collected.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Shingler = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
-def sketch_batches(
-    batches: Iterator[pa.RecordBatch], shingles: Shingler, trees: int, depth: int
-) -> Iterator[pa.RecordBatch]:
-    """Replaces ``text`` by ``keys`` (one per tree) and ``signature``; both are null without shingles."""
+@contextmanager
+def early_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Has Spark delete shuffle files as soon as the query that wrote them ends.
+
+    For steps that are checkpointed inside; build what is returned to callers outside, as they may run it twice.
+    """
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
+def sketch_batches(batches: Iterator[pa.RecordBatch], shingles: Shingler, values: int) -> Iterator[pa.RecordBatch]:
+    """Replaces ``text`` by ``signature``: a byte of each MinHash value, or null for a text without shingles."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
         others = [name for name in batch.schema.names if name != "text"]
         for first, last in _slices(texts):
             hashes, sizes = shingles(texts[first:last])
-            values = minhash.signatures(hashes, sizes, max(trees * depth, COMPARED))
-            keys = minhash.prefix_keys(values, trees, depth)
-            ends = pa.array(np.arange(len(keys) + 1) * trees, pa.int32())
-            short = np.ascontiguousarray(values[:, :COMPARED].astype(np.uint16))
+            short = minhash.signatures(hashes, sizes, max(values, COMPARED)).astype(np.uint8)
             row = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(name).slice(first, last - first) for name in others),
-                    pa.ListArray.from_arrays(ends, pa.array(keys.ravel())).take(row),
                     pa.array([s.tobytes() for s in short], pa.binary()).take(row),
                 ],
-                [*others, "keys", "signature"],
+                [*others, "signature"],
             )
 
 
@@ -104,14 +116,15 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _candidate_edges(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Edges that connect texts of a cell whose signatures agree in ``least`` values."""
+def _candidate_edges(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Edges that connect texts of a cell whose signatures agree about as often as those at ``threshold``."""
     for table in whole_cells(batches):
         table = table.combine_chunks()
         ids = table.column("id").combine_chunks()
         cell, part = table.column("cell").to_numpy(), table.column("part").to_numpy()
         crossed = table.column("crossed").to_numpy()
-        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, COMPARED)
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(cell), -1)
+        least = least_agreement(threshold, signature.shape[1])
         ends = np.searchsorted(cell, cell, side="right")
         left, right = [], []
         rows, step = np.arange(len(cell)), 1
@@ -162,32 +175,41 @@ def _exact_links(batches: Iterator[pa.RecordBatch], shingles: Shingler, threshol
             )
 
 
-def least_agreement(threshold: float, compared: int = COMPARED, deviations: float = 5.5) -> int:
+def least_agreement(threshold: float, compared: int, deviations: float = 5.5) -> int:
     """Signature values in which two texts at ``threshold`` agree, less that many standard deviations."""
     return int(compared * threshold - deviations * (compared * threshold * (1 - threshold)) ** 0.5)
 
 
 def similar_texts(
-    sketches: DataFrame, texts: DataFrame, shingles: Shingler, threshold: float
+    sketches: DataFrame, texts: DataFrame, shingles: Shingler, threshold: float, trees: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
     """Links and classes of different texts.
 
-    ``sketches`` has ``id``, ``keys`` and ``signature`` of each text, ``texts`` its ``id``, ``text`` and
-    number of ``copies``. Two texts are linked if their shingles have a Jaccard similarity of at least
+    ``sketches`` has ``id`` and ``signature`` of each text, ``texts`` its ``id``, ``text`` and number of
+    ``copies``. Each of ``trees`` parts of a signature, ``depth`` values long, is a key; texts with a common
+    key are candidates. Two texts are linked if their shingles have a Jaccard similarity of at least
     ``threshold``; texts are in one class if links connect them. Returns ``id``, ``texts`` and
     ``documents`` (the linked texts, and the copies that these have) for texts with links, and ``node``
     and ``component`` (the smallest id of the class) for the same texts.
     """
     kind = texts.schema["id"].dataType.simpleString()
-    keyed = sketches.select("id", F.explode("keys").alias("key"))
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = keyed.join(crowded, "key").join(sketches.select("id", "signature"), "id")
+    # Candidates go by a hash of their id. Texts with the same hash are at worst compared in vain.
+    number = F.xxhash64("id")
+    signed = sketches.select(number.alias("id"), "signature")
+    parts = [F.xxhash64(F.lit(t), F.substring("signature", t * depth + 1, depth)) for t in range(trees)]
+    keyed = signed.select("id", F.explode(F.array(*parts)).alias("key"))
+    crowded = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
+    members = keyed.join(crowded, "key").join(signed, "id")
     cells = _by_cell(in_cells(members, "key", "size", SIGNATURE_BLOCK).drop("key", "size"))
-    least = least_agreement(threshold)
-    candidates = connected_components(cells.mapInArrow(lambda b: _candidate_edges(b, least), f"a {kind}, b {kind}"))
-    candidates = candidates.checkpoint()
+    edges = cells.mapInArrow(lambda b: _candidate_edges(b, threshold), "a long, b long")
+    candidates = connected_components(edges).checkpoint()
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
-    groups = candidates.join(sizes, "component").withColumnRenamed("node", "id").join(texts, "id").dropDuplicates(["id"])
+    groups = (
+        candidates.join(sizes, "component")
+        .join(texts.withColumn("node", number), "node")
+        .dropDuplicates(["node", "id"])
+        .drop("node")
+    )
     cells = _by_cell(in_cells(groups, "component", "size", TEXT_BLOCK).drop("component", "size"))
     found = cells.mapInArrow(
         lambda b: _exact_links(b, shingles, threshold), f"id {kind}, texts long, documents long, root {kind}"
