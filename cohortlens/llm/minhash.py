@@ -90,8 +90,10 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, number: int) -> np.ndarray
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     result = np.empty((len(starts), number), dtype=np.uint32)
     if len(starts):
+        hashed = np.empty_like(values)
         for i, (flip, factor) in enumerate(zip(*hash_functions(number))):
-            result[:, i] = np.minimum.reduceat((values ^ flip) * factor, starts)
+            np.multiply(np.bitwise_xor(values, flip, out=hashed), factor, out=hashed)
+            result[:, i] = np.minimum.reduceat(hashed, starts)
     return result
 
 

@@ -64,7 +64,7 @@ def sketch_batches(batches: Iterator[pa.RecordBatch], shingles: Shingler, values
             )
 
 
-def _slices(texts: list[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def _slices(texts: list[str], characters: int = 200_000) -> Iterator[tuple[int, int]]:
     """Index ranges of about ``characters`` characters, at least one text each."""
     first, held = 0, 0
     for i, text in enumerate(texts):
@@ -126,20 +126,27 @@ def _candidate_edges(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(cell), -1)
         least = least_agreement(threshold, signature.shape[1])
         ends = np.searchsorted(cell, cell, side="right")
-        left, right = [], []
-        rows, step = np.arange(len(cell)), 1
+        root = np.arange(len(cell))
+        rows, step = root, 1
         while True:
             rows = rows[rows + step < ends[rows]]
             if not len(rows):
                 break
-            meet = rows[~crossed[rows] | (part[rows] != part[rows + step])]
-            for chunk in np.array_split(meet, len(meet) // 20_000 + 1):
-                alike = chunk[(signature[chunk] == signature[chunk + step]).sum(axis=1) >= least]
-                left.append(alike)
-                right.append(alike + step)
+            # Texts that others already connect need no comparison, which keeps groups of near copies cheap.
+            apart = root[rows] != root[rows + step]
+            meet = rows[apart & (~crossed[rows] | (part[rows] != part[rows + step]))]
+            alike = [
+                chunk[(signature[chunk] == signature[chunk + step]).sum(axis=1) >= least]
+                for chunk in np.array_split(meet, len(meet) // 20_000 + 1)
+            ]
+            linked = np.concatenate(alike)
+            if len(linked):
+                every = np.arange(len(cell))
+                root = minhash.spanning_roots(
+                    len(cell), np.concatenate([every, linked]), np.concatenate([root, linked + step])
+                )
             step += 1
-        if left:
-            yield _root_edges(ids, minhash.spanning_roots(len(cell), np.concatenate(left), np.concatenate(right)))
+        yield _root_edges(ids, root)
 
 
 def _root_edges(ids: pa.Array, roots: np.ndarray) -> pa.RecordBatch:
