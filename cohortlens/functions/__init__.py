@@ -7,6 +7,7 @@ from cohortlens.functions.days import (
     epoch_micros,
     month_label,
     months_since,
+    parse_month_first_day,
     parse_sale_day,
     purchase_month,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "epoch_micros",
     "month_label",
     "months_since",
+    "parse_month_first_day",
     "parse_sale_day",
     "purchase_month",
 ]

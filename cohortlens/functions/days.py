@@ -44,6 +44,15 @@ def parse_sale_day(c: Column | str) -> Column:
     )
 
 
+MONTH_FIRST_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+
+
+def parse_month_first_day(c: Column | str) -> Column:
+    """Midnight of a raw ``day`` field written ``MM/dd/yyyy``, or null when it is no such real date."""
+    iso = F.regexp_replace(F.trim(_col(c)), MONTH_FIRST_PATTERN, "$3-$1-$2")
+    return F.when(F.trim(_col(c)).rlike(MONTH_FIRST_PATTERN), iso.try_cast("timestamp_ntz"))
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of time zone."""
     ts = _col(ts)

@@ -13,7 +13,7 @@ exactly: every order id of the month equals ``first_order_id`` only if both ends
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import months_since
@@ -23,23 +23,19 @@ OFFSET = "months_since_first_purchase"
 REVENUE_TYPE = "decimal(38,6)"
 
 
+def holds_repeat() -> Column:
+    """Whether some line of an aggregate of a customer's lines is not part of the customer's first order."""
+    first = F.col("first_order_id")
+    differs = [F.coalesce(F.col(c) != first, F.lit(False)) for c in ("min_order_id", "max_order_id")]
+    return (F.col("lines_without_order") > 0) | first.isNull() | differs[0] | differs[1]
+
+
 def customer_month_cells(rollup: DataFrame, labelled: DataFrame, scope=()) -> DataFrame:
     """Rollup rows with the customer's cohort labels, month offset and repeat flag."""
     facts = labelled.select(
         *scope,
         "customer_email", "first_order_id", "first_purchase_day", "month_cohort", "product_cohort"
     )
-    first = F.col("first_order_id")
-
-    def differs(c: str):
-        return F.coalesce(F.col(c) != first, F.lit(False))
-
-    has_repeat = (
-        (F.col("lines_without_order") > 0)
-        | first.isNull()
-        | differs("min_order_id")
-        | differs("max_order_id")
-    )
     return rollup.join(facts, [*scope, "customer_email"]).select(
         *scope,
         "customer_email",
@@ -48,7 +44,7 @@ def customer_month_cells(rollup: DataFrame, labelled: DataFrame, scope=()) -> Da
         months_since("month", "first_purchase_day").alias(OFFSET),
         "revenue",
         "lines",
-        has_repeat.alias("has_repeat"),
+        holds_repeat().alias("has_repeat"),
     )
 
 
@@ -97,3 +93,27 @@ def cells_with_sizes(cells: DataFrame, sizes: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def returns_by_month_cohort(report: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per first-purchase month: customers, those with a repeat purchase on a later date, and their median wait.
+
+    Lines are first rolled up per customer and date, so a customer with many lines adds few rows to the join.
+    """
+    dates = report.groupBy("customer_email", F.col("sale_day").cast("date").alias("date")).agg(
+        F.min("order_id").alias("min_order_id"),
+        F.max("order_id").alias("max_order_id"),
+        F.count_if(F.col("order_id").isNull()).alias("lines_without_order"),
+    )
+    facts = labelled.select("customer_email", "first_order_id", "first_purchase_day", "month_cohort")
+    wait = F.date_diff("date", F.col("first_purchase_day").cast("date"))
+    waits = (
+        dates.join(facts, "customer_email")
+        .groupBy("customer_email", "month_cohort")
+        .agg(F.min(F.when(holds_repeat() & (wait > 0), wait)).alias("days"))
+    )
+    return waits.groupBy(F.col("month_cohort").alias("cohort")).agg(
+        F.count("*").alias("cohort_size"),
+        F.count("days").alias("returned_customers"),
+        F.median("days").alias("median_days"),
+    )

@@ -16,7 +16,9 @@ Without a ``stage_folder`` nothing is computed until a job runs an action. With
 that several later steps read (activity, customers, cells, sizes) are written there as Parquet
 tables the first time they are asked for and read back from then on: each is computed once, the
 plans that follow start from small tables, and a lost executor only costs the stage it was in.
-The folder should lie under the cluster's shared ``spark.checkpoint.dir``.
+Jobs that return lines read the kept lines several times; with ``stage_lines``, a new folder, these are
+written there and read back too, so that lines are cleaned and de-duplicated once.
+Both folders should lie under the cluster's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -39,11 +41,12 @@ from cohortlens.operators.lines import clean_history, report_lines
 class CohortModel:
     """Lazy cohort stages over a raw export-lines table."""
 
-    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES, scope=(), stage_folder: str | None = None):
+    def __init__(self, export_lines: DataFrame, cohort_types=COHORT_TYPES, scope=(), stage_folder: str | None = None, stage_lines: str | None = None):
         self.export_lines = export_lines
         self.cohort_types = tuple(cohort_types)
         self.scope = tuple(scope)
         self.stage_folder = stage_folder.rstrip("/") if stage_folder else None
+        self.stage_lines = stage_lines
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         if not self.stage_folder:
@@ -54,7 +57,11 @@ class CohortModel:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return clean_history(self.export_lines, self.scope)
+        kept = clean_history(self.export_lines, self.scope)
+        if not self.stage_lines:
+            return kept
+        kept.write.parquet(self.stage_lines)
+        return kept.sparkSession.read.parquet(self.stage_lines)
 
     @cached_property
     def report(self) -> DataFrame:

@@ -177,6 +177,20 @@ def fixed_matrix(cells: DataFrame, sizes: DataFrame, cohort_type: str, report_ty
     )
 
 
+def full_matrix(cells: DataFrame, sizes: DataFrame, cohort_type: str, report_type: str) -> DataFrame:
+    """As :func:`fixed_matrix`, with one column for every offset that occurs in the report.
+
+    The offsets, at most one per month of the history, are read first because they name the columns.
+    """
+    mine = cells.filter(F.col("cohort_type") == cohort_type)
+    if report_type == REPEAT_RATE:
+        mine = mine.filter(F.col("repeat_purchasers") > 0)
+    offsets = sorted(row[0] for row in mine.select(OFFSET).distinct().collect())
+    if not offsets:
+        return sizes.filter(F.col("cohort_type") == cohort_type).select("cohort", "cohort_size")
+    return fixed_matrix(cells, sizes, cohort_type, report_type, offsets)
+
+
 __all__ = [
     "LTV",
     "REVENUE",
@@ -187,4 +201,5 @@ __all__ = [
     "report_long",
     "cohort_cells_long",
     "fixed_matrix",
+    "full_matrix",
 ]

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import months_since, purchase_month as month_start
 from cohortlens.operators import lines as L
-from cohortlens.operators.cells import OFFSET, cells_with_sizes, customer_month_cells, with_cumulative_revenue
+from cohortlens.operators.cells import (
+    OFFSET,
+    cells_with_sizes,
+    customer_month_cells,
+    returns_by_month_cohort,
+    with_cumulative_revenue,
+)
 from cohortlens.operators.customers import (
     COHORT_TYPES,
     MONTH_COHORT,
@@ -33,6 +39,7 @@ from cohortlens.operators.reports import (
     REVENUE,
     cohort_cells_long as cells_long_of,
     fixed_matrix,
+    full_matrix,
     report_long,
 )
 from cohortlens.operators.skew import attach_per_customer, rank_within_customer
@@ -47,6 +54,13 @@ def history_model(spark: SparkSession, root: str, cohort_types=COHORT_TYPES, sta
     return CohortModel(export_lines(spark, root), cohort_types, stage_folder=stage)
 
 
+def line_model(spark: SparkSession, root: str) -> CohortModel:
+    """The cohort stages for jobs that return lines: these are cleaned once, into a fresh folder."""
+    return CohortModel(
+        export_lines(spark, root), stage_lines=f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}/lines"
+    )
+
+
 def _stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
 
@@ -122,7 +136,7 @@ def fill_first_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each report line's 1-based position in its customer's purchase order."""
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=False)
     lines = model.report.select(*L.LINE_KEY, "customer_email", "sale_day", "product_title")
     ranked = rank_within_customer(lines, purchase_order(), customers)
@@ -131,7 +145,7 @@ def purchase_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_first_day(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with their customer's earliest sale time; null for guests."""
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=False).select("customer_email", "first_purchase_day", "lines")
     lines = model.kept.select(*L.LINE_KEY, "customer_email", "sale_day")
     return attach_per_customer(lines, customers).select(
@@ -141,7 +155,7 @@ def customer_first_day(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines with their customer's first order id, day and (filled) product."""
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=True).select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product", "lines"
     )
@@ -157,7 +171,7 @@ def _flagged(model: CohortModel, lines: DataFrame, customers: DataFrame) -> Data
 
 def flag_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Report lines flagged as part of the customer's first order or as a repeat purchase."""
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=False).select("customer_email", "first_order_id", "lines")
     lines = model.report.select(*L.LINE_KEY, "customer_email", "order_id")
     return _flagged(model, lines, customers).select(
@@ -167,7 +181,7 @@ def flag_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines, typed, with first-purchase facts, first-order flag and purchase month."""
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=True).select(
         "customer_email", "first_order_id", "first_purchase_day", "first_product", "lines"
     )
@@ -190,7 +204,7 @@ def enriched_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled_report_lines(spark: SparkSession, root: str, fill: bool) -> DataFrame:
-    model = history_model(spark, root)
+    model = line_model(spark, root)
     customers = _line_customers(model, fill=fill).select(
         "customer_email", "first_purchase_day", "month_cohort", "product_cohort", "lines"
     )
@@ -362,6 +376,20 @@ def align_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return fixed_matrix(model.cells, model.sizes, PRODUCT_COHORT, REPEAT_RATE)
 
 
+def full_cohort_matrix(
+    spark: SparkSession, root: str, cohort_type: str = MONTH_COHORT, report_type: str = LTV
+) -> DataFrame:
+    """A report as a matrix with one column for every month offset that occurs in it."""
+    model = history_model(spark, root, (cohort_type,), staged=True)
+    return full_matrix(model.cells, model.sizes, cohort_type, report_type)
+
+
+def time_to_second_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-purchase month: customers, how many came back on a later day, and their median days until then."""
+    model = line_model(spark, root)
+    return returns_by_month_cohort(model.report, _line_customers(model, fill=False))
+
+
 # Approximate counts -------------------------------------------------------------------------
 
 # Relative standard deviation of the distinct-count sketches; 5% error is five deviations.

@@ -275,3 +275,12 @@ SALES_LINE_QUALITY_PROFILE_SQL = _with(
 FROM typed t JOIN (SELECT upload_id, count(*) AS n FROM export_lines GROUP BY upload_id) raw USING (upload_id)
 GROUP BY t.upload_id""".replace("{tokens}", _TOKENS)
 )
+TIME_TO_SECOND_PURCHASE_SQL = _with(
+    """SELECT cohort, count(*) AS cohort_size, count(days) AS returned_customers, median(days) AS median_days
+FROM (
+  SELECT any_value(month_cohort) AS cohort,
+    min(date_diff('day', CAST(first_purchase_day AS DATE), CAST(sale_day AS DATE)))
+      FILTER (WHERE NOT is_first_purchase AND CAST(sale_day AS DATE) > CAST(first_purchase_day AS DATE)) AS days
+  FROM labelled GROUP BY customer_email
+) GROUP BY cohort"""
+)

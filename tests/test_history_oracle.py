@@ -39,6 +39,7 @@ JOBS = [
     "pivot_cohort_matrix",
     "align_report_rows",
     "sales_line_quality_profile",
+    "time_to_second_purchase",
 ]
 
 
