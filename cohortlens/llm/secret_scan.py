@@ -1,7 +1,7 @@
 """Finding secrets in text: known forms, and random strings that a tokenizer handles badly.
 
 A vocabulary learned from ordinary text needs few tokens for words and many for random characters.
-A long run of letters and digits with few characters per token is therefore likely a key or a
+A run of letters and digits with few characters per token is therefore likely a key or a
 password. Digests and identifiers are random too but no secrets, so their known forms are left out.
 """
 
@@ -26,7 +26,7 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 # Random-looking strings that are no secrets: UUIDs, digests of the usual lengths, and numbers.
 KNOWN_IDENTIFIER = re.compile(
@@ -39,6 +39,10 @@ KNOWN_IDENTIFIER = re.compile(
 # Words run at 3 or more characters per token, random strings at about 1.5.
 MAX_CHARACTERS_PER_TOKEN = 2.2
 
+# Shortest random strings. Of ordinary words, 9% of those with 14 or 15 letters look random and 5% with 16 or 17.
+# Names joined by separators, as in x86_64-linux, need more characters to tell.
+LEAST_WITH_DIGITS, LEAST_LETTERS, LEAST_JOINED = 12, 16, 20
+
 SPAN_TYPE = "array<struct<start:long,end:long,kind:string>>"
 
 
@@ -49,7 +53,10 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
 
 def is_random(text: str, ranks: str) -> bool:
     """Whether a run of characters costs so many tokens that it must be random."""
-    if KNOWN_IDENTIFIER.fullmatch(text) or not (re.search("[0-9]", text) and re.search("[A-Za-z]", text)):
+    least = LEAST_LETTERS if text.isalpha() else LEAST_WITH_DIGITS if text.isalnum() else LEAST_JOINED
+    if len(text) < least or KNOWN_IDENTIFIER.fullmatch(text):
+        return False
+    if not text.isalnum() and not re.search("[0-9]", text):  # short words and their separators look random
         return False
     return len(text) <= MAX_CHARACTERS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(text))
 
