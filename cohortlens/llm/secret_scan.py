@@ -8,7 +8,9 @@ password. Digests and identifiers are random too but no secrets, so their known
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 import tiktoken
@@ -28,10 +30,12 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
+PART = re.compile(r"[A-Za-z0-9]+")
+
 # Random-looking strings that are no secrets: UUIDs, digests of the usual lengths, and numbers.
+UUID = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])")
 KNOWN_IDENTIFIER = re.compile(
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
+    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64})"
     r"|[0-9_=+/-]+"
 )
@@ -43,6 +47,9 @@ MAX_CHARACTERS_PER_TOKEN = 2.2
 # Names joined by separators, as in x86_64-linux, need more characters to tell.
 LEAST_WITH_DIGITS, LEAST_LETTERS, LEAST_JOINED = 12, 16, 20
 
+# Shorter parts between separators may well belong to a key.
+LEAST_WORD = 6
+
 SPAN_TYPE = "array<struct<start:long,end:long,kind:string>>"
 
 
@@ -58,7 +65,51 @@ def is_random(text: str, ranks: str) -> bool:
         return False
     if not text.isalnum() and not re.search("[0-9]", text):  # short words and their separators look random
         return False
-    return len(text) <= MAX_CHARACTERS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(text))
+    return not _has_words(text, ranks)
+
+
+def _has_words(text: str, ranks: str) -> bool:
+    return len(text) > MAX_CHARACTERS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(text))
+
+
+def random_parts(run: str, ranks: str) -> list[tuple[int, int]]:
+    """Where a run of characters holds random strings, without the ordinary words that separators join to them.
+
+    A key may hold separators itself, so neighbouring parts that are no words are judged together first.
+    """
+    parts = [m.span() for m in PART.finditer(run)]
+    if not parts or len(run) < LEAST_WITH_DIGITS:
+        return []
+    is_word = [b - a >= LEAST_WORD and _has_words(run[a:b], ranks) for a, b in parts]
+    # One separator joins two parts; what else stands there, or at the ends of the run, belongs to a part.
+    parts = [(before + 1, end) for before, (_, end) in zip([-1, *(p[1] for p in parts)], parts)]
+    parts[-1] = (parts[-1][0], len(run))
+    if all(is_word):
+        return [(0, len(run))] if is_random(run, ranks) else []
+    if is_random(run, ranks):
+        first, last = is_word.index(False), len(parts) - 1 - is_word[::-1].index(False)
+        start, end = parts[first][0], parts[last][1]
+        if KNOWN_IDENTIFIER.fullmatch(run, start, end):
+            return []
+        return [(start, end) if is_random(run[start:end], ranks) else (0, len(run))]
+    found = []
+    for word, group in groupby(zip(is_word, parts), key=lambda p: p[0]):
+        spans = [span for _, span in group]
+        start, end = spans[0][0], spans[-1][1]
+        if word or KNOWN_IDENTIFIER.fullmatch(run, start, end):
+            continue
+        found += [(start, end)] if is_random(run[start:end], ranks) else [s for s in spans if is_random(run[slice(*s)], ranks)]
+    return found
+
+
+def _between(start: int, end: int, cuts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the ``cuts``, sorted by start, leave of the stretch from ``start`` to ``end``."""
+    for a, b in cuts:
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
 
 
 def find_secrets(text: str, ranks: str) -> list[tuple[int, int, str]]:
@@ -71,10 +122,13 @@ def find_secrets(text: str, ranks: str) -> list[tuple[int, int, str]]:
     spans += [(m.start(), m.end(), HEX) for m in HEX_RUN.finditer(text)]
     known, reach, i = sorted(spans), 0, 0
     for m in CANDIDATE.finditer(text):
+        cuts = [(0, reach)]
         while i < len(known) and known[i][0] < m.end():
+            cuts.append(known[i][:2])
             reach, i = max(reach, known[i][1]), i + 1
-        if reach <= m.start() and is_random(m.group(), ranks):
-            spans.append((m.start(), m.end(), RANDOM))
+        cuts += [u.span() for u in UUID.finditer(text, m.start(), m.end())]
+        for start, end in _between(m.start(), m.end(), sorted(cuts)):
+            spans += [(start + a, start + b, RANDOM) for a, b in random_parts(text[start:end], ranks)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
