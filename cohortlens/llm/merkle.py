@@ -49,13 +49,37 @@ def _fingerprint(tree: Column) -> Column:
 
 
 def _labels(fingerprint: Column) -> Column:
-    return F.array_distinct(F.split(F.substring_index(fingerprint, ":", -1), ","))
+    return F.split(F.substring_index(fingerprint, ":", -1), ",")
+
+
+def _in_common(a: Column, b: Column) -> Column:
+    """How many labels two arrays share; one that repeats counts as often as both have it."""
+
+    def marked(labels: Column, second: bool) -> Column:
+        return F.transform(labels, lambda x: F.struct(x.alias("label"), F.lit(second).alias("second")))
+
+    def state(label: Column, unmatched: Column, shared: Column) -> Column:
+        return F.struct(label.alias("label"), unmatched.alias("unmatched"), shared.alias("shared"))
+
+    def step(so_far: Column, x: Column) -> Column:
+        unmatched = F.when(so_far["label"] == x["label"], so_far["unmatched"]).otherwise(0)
+        found = (x["second"] & (unmatched > 0)).cast("int")
+        return state(x["label"], F.when(x["second"], unmatched - found).otherwise(unmatched + 1), so_far["shared"] + found)
+
+    # Sorted together, the first array's copies of a label come right before the second's.
+    both = F.sort_array(F.concat(marked(a, False), marked(b, True)))
+    return F.aggregate(both, state(F.lit(""), F.lit(0), F.lit(0)), step, lambda end: end["shared"])
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How much two fingerprints share: 1 for equal roots, else the part of passages in common."""
+    """How much two fingerprints share: 1 for equal roots, else the part of passages in common.
+
+    Repeated passages count each time. Texts that differ only in the order of their passages, or in how
+    these form paragraphs, stay half a passage below 1.
+    """
     a, b = _labels(one), _labels(other)
-    shared = 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    passages = F.size(a) + F.size(b)
+    shared = F.least(2 * _in_common(a, b), passages - 1) / passages
     return F.when(one == other, F.lit(1.0)).otherwise(shared.cast("double"))
 
 

@@ -168,6 +168,21 @@ def test_fingerprints(spark):
     assert row[0] == pytest.approx(0.75) and row[1] == [3]
 
 
+def test_likeness_counts_repeated_passages(spark):
+    same, other = "a b c d e\n", "v w x y z\n"
+    pairs = [
+        (same * 9 + other, same * 9 + "new", 9 / 10),
+        (same * 3 + other, same + other * 3, 2 / 4),
+        (same + other, other + same, 3 / 4),
+        (same * 4, same * 4, 1.0),
+        ("", same, 0.0),
+    ]
+    frame = spark.createDataFrame([p[:2] for p in pairs], "a string, b string").coalesce(1)
+    printed = merkle.with_fingerprint(merkle.with_fingerprint(frame, "one", "a"), "other", "b")
+    got = [r[0] for r in printed.select(merkle.likeness(F.col("one"), F.col("other"))).collect()]
+    assert got == pytest.approx([p[2] for p in pairs])
+
+
 def test_next_document_across_ranges(spark):
     ids = random.Random(1).sample(range(-5000, 5000), 300)
     frame = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(7)
