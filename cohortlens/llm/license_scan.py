@@ -7,6 +7,7 @@ word pairs are then looked up exactly in the text around the window.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -96,34 +97,76 @@ class LicenseIndex:
         pairs = _word_pairs(data, starts, ends)
         windows = np.arange(0, max(1, len(pairs) - WINDOW + 1 + STRIDE), STRIDE)
         windows = windows[windows < len(pairs)]
-        found = []
+        around: dict[int, list[list[int]]] = {}
         for window, template in sorted(self._candidates(_window_values(pairs, windows))):
+            at, size = int(windows[window]), len(self._pairs[template][1])
+            regions = around.setdefault(template, [])
+            if regions and at - size - WINDOW <= regions[-1][1]:
+                regions[-1][1] = at + size + 2 * WINDOW
+            else:
+                regions.append([max(0, at - size - WINDOW), at + size + 2 * WINDOW])
+        found = []
+        for template, regions in around.items():
             license_name, wanted = self._pairs[template]
-            first = max(0, int(windows[window]) - len(wanted) - WINDOW)
-            around = pairs[first : int(windows[window]) + len(wanted) + 2 * WINDOW]
-            held = np.flatnonzero(np.isin(around, wanted))
-            share = len(np.unique(around[held])) / len(wanted)
-            if share >= CONTAINMENT:
-                found.append((first + int(held[0]), first + int(held[-1]) + 1, license_name, share))
-        return [
-            (name, len(encoded[: starts[a]].decode("utf-8", "replace")), len(encoded[: ends[b]].decode("utf-8", "replace")), share)
-            for a, b, name, share in _best_apart(found)
-        ]
+            least = CONTAINMENT * len(wanted)
+            for first, end in regions:
+                held = first + np.flatnonzero(np.isin(pairs[first:end], wanted))
+                if len(np.unique(pairs[held])) >= least:
+                    for a, b, number in _stretches(held.tolist(), pairs[held].tolist(), least):
+                        found.append((a, b + 1, license_name, number / len(wanted)))
+        # Characters before each byte: all bytes but those that continue a character start one.
+        before = np.append(0, np.cumsum((np.frombuffer(encoded, np.uint8) & 0xC0) != 0x80))
+        return [(name, int(before[starts[a]]), int(before[ends[b]]), share) for a, b, name, share in _best_apart(found)]
+
+
+def _stretches(places: list[int], pairs: list[int], least: float) -> list[tuple[int, int, int]]:
+    """First and last place, and number of different pairs, of each short stretch that holds enough of a template.
+
+    ``places`` are those of a template's word pairs in the text. A stretch ends where no new pair follows
+    within a window, so the next statement in the same words starts one of its own.
+    """
+    found, begin = [], 0
+    while begin < len(places):
+        counts: Counter[int] = Counter()
+        left, last = begin, -1
+        for i in range(begin, len(places)):
+            if last >= 0 and places[i] - places[last] > WINDOW:
+                break
+            is_new = not counts[pairs[i]]
+            counts[pairs[i]] += 1
+            start, spare = left, Counter()
+            while counts[pairs[start]] - spare[pairs[start]] > 1:
+                spare[pairs[start]] += 1
+                start += 1
+            # Once there is enough, leave out earlier repeats only if that makes the stretch shorter.
+            if last < 0 or places[i] - places[start] < places[last] - places[left]:
+                counts, left = counts - spare, start
+                last = i if last >= 0 or len(counts) >= least else -1
+            elif is_new or places[i] == places[last] + 1:
+                last = i
+        if last < 0:
+            break
+        found.append((places[left], places[last], len(set(pairs[left : last + 1]))))
+        begin = last + 1
+    return found
 
 
 def _best_apart(found: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
-    """Of overlapping spans the one with most of its template, then the longest; the rest in order."""
+    """Of spans that share over half of the shorter one, that with most of its template, then the longest."""
     chosen: list[tuple[int, int, str, float]] = []
     group: list[tuple[int, int, str, float]] = []
     reach = -1
-    for span in sorted(set(found)):
-        if group and span[0] > reach:
-            chosen.append(max(group, key=lambda s: (s[3], s[1] - s[0], s[2])))
-            group = []
-        group.append(span)
-        reach = max(reach if len(group) > 1 else -1, span[1])
-    if group:
-        chosen.append(max(group, key=lambda s: (s[3], s[1] - s[0], s[2])))
+    for span in [*sorted(set(found)), None]:
+        if group and (span is None or span[0] > reach):
+            apart: list[tuple[int, int, str, float]] = []
+            for s in sorted(group, key=lambda s: (s[3], s[1] - s[0], s[2]), reverse=True):
+                if all(2 * (min(s[1], t[1]) - max(s[0], t[0])) <= min(s[1] - s[0], t[1] - t[0]) for t in apart):
+                    apart.append(s)
+            chosen += sorted(apart)
+            group, reach = [], -1
+        if span:
+            group.append(span)
+            reach = max(reach, span[1])
     return chosen
 
 
