@@ -2,11 +2,13 @@
 
 Documents and license templates are cut into overlapping windows of a few words. A window of a document
 whose MinHash shares a band with a template's window names that template as a candidate; the template's
-word pairs are then looked up exactly in the text around the window.
+word pairs are then looked up exactly in the text around the window. Short statements are found by the
+license's exact name behind words such as "licensed under", or behind another license in a list.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import lru_cache
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import minhash
-from cohortlens.llm.license_templates import TEMPLATES
+from cohortlens.llm.license_templates import NAMES, TEMPLATES
 
 # Words in a window, and from one window of a document to the next. Every run of five words lies whole
 # in some window.
@@ -29,6 +31,15 @@ BANDS = 12
 # Part of a template's word pairs that the text must hold.
 CONTAINMENT = 0.8
 
+# What stands before a license's name in a statement, and between the names of a list.
+_FILLER = r"(?: (?:the|a|an|terms|conditions|and|of|either|both|version|this|license|licenses|following|international))*"
+LEAD = re.compile(
+    r"(?:\b(?:licensed|released|distributed|redistributed|published|provided|available|offered|covered|dedicated)"
+    r"(?: \S+){0,5}? )?\b(?:under|covered by|licensed by|license identifier|license is|public domain|licensed)" + _FILLER + " $"
+)
+LIST = re.compile(r"(?: (?:license|licenses|and|or|the|a|an|either|under|at|your|option|later|any|version|as|well|international))* ")
+LEAD_WORDS = 14
+
 SPAN_TYPE = "array<struct<license:string,start:long,end:long,containment:double>>"
 
 # Words are compared in lower case and without ASCII punctuation; the translation keeps byte positions.
@@ -60,8 +71,13 @@ def _window_values(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class LicenseIndex:
     """Templates by the MinHash values of their windows."""
 
-    def __init__(self, templates: dict[str, list[str]]):
+    def __init__(self, templates: dict[str, list[str]], names: dict[str, list[str]] | None = None):
+        self._names = {tuple(n.encode().split()): known for known, each in (names or {}).items() for n in each}
+        self._longest = max(map(len, self._names), default=0)
+        firsts = [np.frombuffer(n, np.uint8) for n in sorted({n[0] for n in self._names})]
+        self._firsts = np.array([minhash.stretch_hashes(w, np.array([0]), np.array([len(w)]))[0] for w in firsts], np.uint64)
         self._pairs: list[tuple[str, np.ndarray]] = []
+        self._telling: list[np.ndarray] = []
         entries = []
         for license_name, texts in templates.items():
             for text in texts:
@@ -71,6 +87,8 @@ class LicenseIndex:
                 values = _window_values(pairs, windows)
                 entries += [(band, int(v), len(self._pairs)) for row in values for band, v in enumerate(row)]
                 self._pairs.append((license_name, np.unique(pairs)))
+                marked = [np.frombuffer(t.encode().translate(_PLAIN), np.uint8) for t in re.findall(r"{(.*?)}", text)]
+                self._telling.append(np.concatenate([np.empty(0, np.uint64), *(_word_pairs(m, *_words(m)) for m in marked)]))
         self._bands = []
         for band in range(BANDS):
             own = sorted({(v, template) for b, v, template in entries if b == band})
@@ -87,6 +105,30 @@ class LicenseIndex:
                 found.update((window, t) for t in template[first:last].tolist())
         return found
 
+    def _named(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, str, float]]:
+        """First and last word of statements that name a license."""
+        found: list[tuple[int, int, str, float]] = []
+        after = 0
+        for at in np.flatnonzero(np.isin(minhash.stretch_hashes(data, starts, ends), self._firsts)).tolist():
+            if at < after:
+                continue
+            words = tuple(data[starts[at] : ends[min(at + self._longest, len(ends)) - 1]].tobytes().split())
+            size = next((n for n in range(len(words), 0, -1) if words[:n] in self._names), 0)
+            if not size:
+                continue
+            first = max(after, at - LEAD_WORDS)
+            before = " ".join(["", *data[starts[first] : starts[at]].tobytes().decode("latin-1").split(), ""])
+            lead = LEAD.search(before)
+            if lead:
+                start = first + before[: lead.start()].count(" ") - 1
+            elif found and first == after and LIST.fullmatch(before):
+                start = at
+            else:
+                continue
+            after = at + size
+            found.append((start, after - 1, self._names[words[:size]], 1.0))
+        return found
+
     def find(self, text: str) -> list[tuple[str, int, int, float]]:
         """License, first and end character, and containment of every statement, in text order."""
         encoded = text.encode("utf-8", "surrogatepass")
@@ -113,7 +155,9 @@ class LicenseIndex:
                 held = first + np.flatnonzero(np.isin(pairs[first:end], wanted))
                 if len(np.unique(pairs[held])) >= least:
                     for a, b, number in _stretches(held.tolist(), pairs[held].tolist(), least):
-                        found.append((a, b + 1, license_name, number / len(wanted)))
+                        if np.isin(self._telling[template], pairs[a : b + 1]).all():
+                            found.append((a, b + 1, license_name, number / len(wanted)))
+        found += self._named(data, starts, ends) if self._names else []
         # Characters before each byte: all bytes but those that continue a character start one.
         before = np.append(0, np.cumsum((np.frombuffer(encoded, np.uint8) & 0xC0) != 0x80))
         return [(name, int(before[starts[a]]), int(before[ends[b]]), share) for a, b, name, share in _best_apart(found)]
@@ -171,8 +215,9 @@ def _best_apart(found: list[tuple[int, int, str, float]]) -> list[tuple[int, int
 
 
 @lru_cache(maxsize=4)
-def _index(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> LicenseIndex:
-    return LicenseIndex({name: list(texts) for name, texts in templates})
+def _index(templates: tuple[tuple[str, tuple[str, ...]], ...] | None) -> LicenseIndex:
+    """The index of the given templates, or of all known licenses."""
+    return LicenseIndex({name: list(texts) for name, texts in templates}) if templates else LicenseIndex(TEMPLATES, NAMES)
 
 
 def scan_licenses(
@@ -187,7 +232,7 @@ def scan_licenses(
     template's word pairs it holds. Where statements overlap, the closest match counts. Null and empty
     texts have none; repeated rows stay apart, and other columns are ignored.
     """
-    known = tuple((name, tuple(texts)) for name, texts in (templates or TEMPLATES).items())
+    known = tuple((name, tuple(texts)) for name, texts in (templates or {}).items())
 
     @F.arrow_udf(SPAN_TYPE)
     def scan(texts: pa.Array) -> pa.Array:
