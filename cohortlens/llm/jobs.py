@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table of a data folder, one per operator."""
+"""Jobs over the ``documents`` and ``embeddings`` tables of a data folder, one per operator."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from cohortlens.llm import (
     language_id,
     license_scan,
     line_dedup,
-    merkle,
     ngram_join,
     packing,
+    periodic_runs,
     secret_scan,
     token_counts,
+    vector_links,
+    whitening,
 )
 from cohortlens.llm.vocabulary import tokenizer_file
 from cohortlens.sources.tables import read_table
@@ -29,31 +31,6 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(BPE_JSON))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Merkle fingerprints of every document and of an edited text, and how alike they are.
-
-    The edited text has the last quarter of its characters replaced by the beginning of the next
-    document, so that the likeness can be judged on a known edit.
-    """
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = merkle.with_next(merkle.with_fingerprint(documents), ["text", "fingerprint"])
-    replaced = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(
-        F.substring(F.col("text"), F.lit(1), F.length("text") - replaced),
-        F.substring(F.col("next_text"), F.lit(1), replaced),
-    )
-    both = merkle.with_fingerprint(printed.withColumn("edited", edited), "edited_fingerprint", "edited")
-    return both.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        merkle.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        merkle.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     found = secret_scan.scan_secrets(read_table(spark, root, "documents"), tokenizer_file(BPE_RANKS))
@@ -118,3 +95,48 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License statements in every document."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document its words, its repeating stretches as a digest, the most repeated one, and what is left.
+
+    The most repeated stretch has the greatest length in periods, the first one on a tie. ``collapsed_sha256``
+    is the digest of the text with each stretch cut to one period.
+    """
+    found = periodic_runs.scan_runs(documents)
+
+    def more_often(best, run):
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    kind = found.schema["runs"].dataType.elementType.simpleString()
+    top = F.reduce("runs", F.lit(None).cast(kind), more_often).alias("top")
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("runs").cast("long").alias("n_runs"),
+        top,
+        F.sha2(F.concat_ws("", written), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_words",
+        "n_runs",
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings that are nearly equal, with their number of links, in components."""
+    return vector_links.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    whitened = whitening.whiten(read_table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
