@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import coerce_amount, epoch_micros, parse_sale_day
 from cohortlens.functions.days import wall_clock
 from cohortlens.operators.customers import customer_first_purchase
-from cohortlens.plans.incremental import COMMIT_MARKER, latest_commit
+from cohortlens.sources.versions import COMMIT_MARKER, latest_commit
 from cohortlens.sources import catalog
 from cohortlens.sources.export_files import check_sales_columns, file_sales_lines, parse_export, parse_export_files, sales_csv_scan
 
