@@ -78,10 +78,11 @@ def clean_history(export_lines: DataFrame, scope=()) -> DataFrame:
     """Kept lines of a raw line table: typed, filtered, then de-duplicated.
 
     Columns: the scope columns, ``upload_id``, ``row_num`` and the typed ``order_id``,
-    ``customer_email``, ``product_title``, ``amount`` and ``sale_day``.
+    ``customer_email``, ``product_title``, ``amount`` and ``sale_day``. Where the table has a ``source``,
+    it is part of a line's key and stays too: lines of different sources are never copies of each other.
     """
-    raw = export_lines.select(*scope, *LINE_KEY, *SALES_FIELDS)
-    kept = kept_lines(typed_lines(raw)).select(*scope, *LINE_KEY, *KEPT_COLUMNS)
+    key = [*scope, *(c for c in ["source"] if c in export_lines.columns), *LINE_KEY]
+    kept = kept_lines(typed_lines(export_lines.select(*key, *SALES_FIELDS))).select(*key, *KEPT_COLUMNS)
     return distinct_lines(kept, scope)
 
 

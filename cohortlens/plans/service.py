@@ -5,10 +5,11 @@ run goes under one folder:
 
 * ``reports/``: the long report rows, written first as a Parquet table; everything else is
   rendered from it, so the cohort computation runs once and survives lost executors;
-* ``files/<key>=.../file_name=<report file>/``: each report matrix as CSV text, header first;
+* ``files/``: each report matrix as one CSV file under its manifest name, header first; with several
+  runs, in a folder ``<key>=...`` per run;
 * ``manifest/``: six rows per bundle, written after all report files;
-* for request serving, ``outcomes/``: one row per served request, appended last, which is what
-  a restart reads to skip requests already served.
+* for request serving, ``outcomes/``: one row per served request with the run that served it, appended
+  last, which is what a restart reads to skip requests already served.
 
 Every write replaces the partitions it writes, so rerunning a stopped run replaces its partial
 output instead of duplicating it.
@@ -26,16 +27,16 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.days import wall_clock
 from cohortlens.operators.model import CohortModel
-from cohortlens.operators.reports import REPORT_TYPES
+from cohortlens.operators.reports import REPORT_TYPES, cohort_cells_long
 from cohortlens.operators.customers import COHORT_TYPES
 from cohortlens.plans.brands import (
     file_name_column,
-    render_report_lines,
+    render_report_records,
     scope_status,
     scoped_lines,
     scoped_reports,
 )
-from cohortlens.session import checkpoint_dir, path_exists
+from cohortlens.session import checkpoint_dir, path_exists, publish_files
 from cohortlens.sources import tables
 from cohortlens.sources.catalog import name_upload_matches
 from cohortlens.sources.exports import BrandLoadError
@@ -43,6 +44,7 @@ from cohortlens.sources.exports import BrandLoadError
 DEFAULT_BRAND_NAME = "Halden & Pike"
 DEFAULT_BRAND_ID = "1"
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 15, 8, 30, 0)
+DEFAULT_STOP = dt.datetime(2025, 2, 15)
 REPORT_COLUMNS = ["cohort_type", "report_type", "cohort", "cohort_size", "months_since_first_purchase", "value"]
 MANIFEST_COLUMNS = ["report_type", "cohort_type", "start_date", "end_date", "brand_id", "file_name"]
 
@@ -83,26 +85,38 @@ def manifest_rows(runs: DataFrame, keys: list[str], brand_text: str = "brand_id"
 
 
 def write_report_files(reports: DataFrame, runs: DataFrame, keys: list[str], folder: str) -> None:
-    """Write each report matrix of each key as CSV text under ``folder``.
+    """Write each report matrix of each run as one CSV file under ``folder``.
 
-    ``runs`` gives each key its ``run_ts`` (one row per key). One task writes one report file,
-    so a file is read back as a single ordered part: the header line, then cohorts in order.
+    ``runs`` gives each key its ``run_ts`` (one row per key); without keys it has one row for all reports.
+    One task writes one file: the header, then cohorts in order, each record ended by a line feed.
     """
-    if not keys:
-        raise ValueError("write_report_files needs at least one key column")
-    lines = render_report_lines(reports, keys).join(runs.select(*keys, "run_ts"), keys)
-    named = lines.withColumn(
+    spark = reports.sparkSession
+    records, times = render_report_records(reports, keys), runs.select(*keys, "run_ts")
+    timed = records.join(times, keys) if keys else records.withColumn("run_ts", wall_clock(times.first()["run_ts"]))
+    named = timed.withColumn(
         "file_name", file_name_column(F.col("report_type"), F.col("cohort_type"), F.col("run_ts"))
     )
+    staged = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}/files"
     (
         named.repartition(*keys, "file_name")
-        .sortWithinPartitions(*keys, "file_name", "line_no", "cohort")
-        .select(*keys, "file_name", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys, "file_name")
-        .text(folder)
+        .sortWithinPartitions(*keys, "file_name", "record_kind", "cohort")
+        .select(*keys, "file_name", "record")
+        .write.partitionBy(*keys, "file_name")
+        .text(staged)
     )
+    publish_files(spark, staged, folder)
+
+
+# A CSV record: text without line feeds, and quoted fields that may hold them.
+RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the report files in ``folder``: ``file_name``, ``record_num`` (0 is the header), ``record``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD), F.lit(1))
+    found = files.select(F.substring_index("path", "/", -1).alias("file_name"), F.posexplode(records).alias("record_num", "record"))
+    return found.withColumn("record_num", F.col("record_num").cast("long"))
 
 
 def run_bundles(
@@ -132,6 +146,11 @@ def run_bundles(
 # One brand -------------------------------------------------------------------------------
 
 
+def bundle_folder(out_folder: str, brand_name: str, brand_id: str, run_ts: dt.datetime) -> str:
+    """Where a brand's bundle goes: ``<brand_id>_<brand_name>_<run time>`` in ``out_folder``."""
+    return f"{out_folder.rstrip('/')}/{_safe(brand_id)}_{_safe(brand_name)}_{run_ts:%Y%m%d_%H%M%S}"
+
+
 def cohort_report_bundle(
     spark: SparkSession,
     uploads: DataFrame,
@@ -144,12 +163,11 @@ def cohort_report_bundle(
 ) -> DataFrame:
     """Build, write and return one brand's six reports; raise :class:`BrandLoadError` on failure.
 
-    Output goes to ``out_folder/<brand_id>_<brand_name>_<run time>/``, which a failed run does not
-    create: intermediate tables stay below the checkpoint folder. Returns the long report rows read back
-    from the written table.
+    Output goes to :func:`bundle_folder`, which a failed run does not create: intermediate tables stay
+    below the checkpoint folder. Returns the long report rows read back from the written table.
     """
     names = spark.createDataFrame([("brand", brand_name)], "scope string, brand_name string")
-    run = f"{out_folder.rstrip('/')}/{_safe(brand_id)}_{_safe(brand_name)}_{run_ts:%Y%m%d_%H%M%S}"
+    run = bundle_folder(out_folder, brand_name, brand_id, run_ts)
     stage = f"{checkpoint_dir(spark)}/stages/{uuid.uuid4().hex}"
     status, reports = run_bundles(spark, names, "scope", uploads, export_lines, export_files, stage)
     row = status.collect()[0]
@@ -161,7 +179,7 @@ def cohort_report_bundle(
         [("brand", row["start_date"], row["end_date"], brand_id, run_ts)],
         "scope string, start_date string, end_date string, brand_id string, run_ts timestamp_ntz",
     )
-    write_report_files(stored, meta, ["scope"], f"{run}/files")
+    write_report_files(stored, meta, [], f"{run}/files")
     manifest_rows(meta, ["scope"]).drop("scope").write.mode("overwrite").parquet(f"{run}/manifest")
     return stored.select(*REPORT_COLUMNS)
 
@@ -259,12 +277,16 @@ def serve_report_requests(
     All pending requests are served in one job: each distinct requested brand name is one scope,
     computed once however many requests ask for it. Each successful request gets its six report
     files and manifest rows under its request id, with its ``requested_at`` as the run time.
-    Outcomes (``request_id``, ``status_code``, ``error``) are appended last.
+    Outcomes (``request_id``, ``status_code``, ``error``, ``run``) are appended last; ``run`` counts the calls
+    that recorded any, from 1.
     """
     out = out_folder.rstrip("/")
     outcomes_path = f"{out}/outcomes"
     done = spark.read.parquet(outcomes_path) if path_exists(spark, outcomes_path) else None
+    run = 1 if done is None else 1 + done.agg(F.max("run")).first()[0]
     pending = requests if done is None else requests.join(done.select("request_id"), "request_id", "left_anti")
+    if pending.isEmpty() and done is not None:
+        return done.select("request_id", "status_code", "error")
     checked = pending.join(validate_report_request(pending), "request_id")
     valid = checked.filter("valid").drop("valid", "error")
     names = valid.select(F.col("brand_name").alias("scope"), "brand_name").distinct()
@@ -289,30 +311,40 @@ def serve_report_requests(
         F.when(F.col("ok"), F.lit(200)).otherwise(F.lit(400)).alias("status_code"),
         F.when(F.col("ok"), F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit("failed"))).alias("error"),
     )
-    invalid.unionByName(answered).write.mode("append").parquet(outcomes_path)
+    invalid.unionByName(answered).withColumn("run", F.lit(run)).write.mode("append").parquet(outcomes_path)
     return spark.read.parquet(outcomes_path).select("request_id", "status_code", "error")
 
 
+def request_outcomes(spark: SparkSession, out_folder: str) -> DataFrame:
+    """What is stored for each served request: its status, the run that served it, its outcomes and report files."""
+    out = out_folder.rstrip("/")
+    outcomes = spark.read.parquet(f"{out}/outcomes").groupBy("request_id").agg(
+        F.min("status_code").alias("status_code"), F.min("run").alias("run"), F.count("*").alias("outcomes")
+    )
+    if not path_exists(spark, f"{out}/files"):
+        return outcomes.withColumn("report_files", F.lit(0).cast("long"))
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/files").select("path")
+    request = F.regexp_extract("path", "/request_id=([0-9-]+)/[^/]+$", 1).cast("long")
+    files = listed.groupBy(request.alias("request_id")).agg(F.count("*").alias("report_files"))
+    return outcomes.join(files, "request_id", "left").fillna(0, ["report_files"])
+
+
 # Report files of a whole history ----------------------------------------------------------
 
 
 def report_csv_sink(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Write the six reports of a data folder's whole sales history as CSV files, then return
-    the written lines: ``file_name`` and ``line``, the header line first in each file.
+    """Write the six reports of a data folder's whole sales history as CSV files, then return their records.
 
     Files go under the checkpoint folder; each is ``cohort``, ``cohort_size`` and one column per
-    offset of that report, cohorts in order.
+    offset of that report, cohorts in order. See :func:`read_report_files` for the columns.
     """
     from cohortlens.plans.history import history_model
-    from cohortlens.operators.reports import cohort_cells_long
 
     out = job_folder(spark, "report_csv_sink", root, run_ts.isoformat())
     model = history_model(spark, root, staged=True)
-    reports = cohort_cells_long(model.cells, model.sizes).withColumn("run", F.lit("history"))
-    runs = spark.createDataFrame([("history", run_ts)], "run string, run_ts timestamp_ntz")
-    write_report_files(reports, runs, ["run"], f"{out}/files")
-    written = spark.read.text(f"{out}/files/run=history")
-    return written.select("file_name", F.col("value").alias("line"))
+    runs = spark.createDataFrame([(run_ts,)], "run_ts timestamp_ntz")
+    write_report_files(cohort_cells_long(model.cells, model.sizes), runs, [], f"{out}/files")
+    return read_report_files(spark, f"{out}/files")
 
 
 # Jobs over a data folder ------------------------------------------------------------------
@@ -349,3 +381,25 @@ def serve_report_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return serve_report_requests(
         spark, tables.report_requests(spark, root), *_inputs(spark, root), job_folder(spark, "serve_report_requests", root)
     )
+
+
+def cohort_report_files(
+    spark: SparkSession,
+    root: str,
+    brand_name: str = DEFAULT_BRAND_NAME,
+    brand_id: str = DEFAULT_BRAND_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Write one brand's bundle over a data folder, and return its six report files record by record."""
+    out = job_folder(spark, "cohort_report_files", root)
+    cohort_report_bundle(spark, *_inputs(spark, root), out, brand_name, brand_id, run_ts)
+    return read_report_files(spark, f"{bundle_folder(out, brand_name, brand_id, run_ts)}/files")
+
+
+def request_outcomes_after_restart(spark: SparkSession, root: str, stop_at: dt.datetime = DEFAULT_STOP) -> DataFrame:
+    """Serve the requests of a data folder made before ``stop_at``, then all that are left, and return what is stored."""
+    out = job_folder(spark, "request_outcomes_after_restart", root, uuid.uuid4().hex)
+    requests = tables.report_requests(spark, root)
+    for part in (requests.where(F.col("requested_at").cast("timestamp_ntz") < wall_clock(stop_at)), requests):
+        serve_report_requests(spark, part, *_inputs(spark, root), out)
+    return request_outcomes(spark, out)

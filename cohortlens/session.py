@@ -72,3 +72,32 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     storage = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [entry.getPath().getName() for entry in storage.listStatus(place)]
+
+
+def publish_files(spark: SparkSession, staged: str, folder: str) -> None:
+    """Gives files that Spark wrote by partition the names of their partitions.
+
+    Below ``staged``, a folder this run wrote, each folder ``<column>=<name>`` that holds one file becomes the
+    file ``<name>`` in ``folder``, in the same subfolders. A file of that name is replaced in one step. Only
+    names pass through the driver, a few for each report.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(staged)
+    storage = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    source = storage.makeQualified(source)
+    context = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files, made = storage.listFiles(source, True), set()
+    while files.hasNext():
+        path = files.next().getPath()
+        place = path.getParent().toString()[len(source.toString()) :].strip("/")
+        if not place or path.getName().startswith(("_", ".")):
+            continue
+        parents, name = place.rpartition("/")[::2]
+        target = f"{folder.rstrip('/')}/{parents}".rstrip("/")
+        if target not in made:
+            storage.mkdirs(hadoop.Path(target))
+            made.add(target)
+        context.rename(path, storage.makeQualified(hadoop.Path(target, name.partition("=")[2])), overwrite)
+    storage.delete(source, True)

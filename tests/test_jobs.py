@@ -146,9 +146,8 @@ def test_bundle_equals_reports_over_the_brand_lines(spark, root, con, scratch_di
     assert sorted(r["file_name"] for r in manifest) == sorted(
         f"{r}_{t}_20250115_083000.csv" for r in ("LTV", "Revenue", "Repeat Purchase Rate") for t in ("Month", "First Product Purchased")
     )
-    ltv = glob.glob(os.path.join(run, "files", "*", "file_name=LTV_Month_20250115_083000.csv", "*.txt"))
-    assert len(ltv) == 1
-    text = open(ltv[0], encoding="utf-8").read().splitlines()
+    assert sorted(n for n in os.listdir(os.path.join(run, "files")) if n.endswith(".csv")) == sorted(r["file_name"] for r in manifest)
+    text = open(os.path.join(run, "files", "LTV_Month_20250115_083000.csv"), encoding="utf-8").read().splitlines()
     header = text[0].split(",")
     assert header[:2] == ["cohort", "cohort_size"]
     offsets = [int(h) for h in header[2:]]
@@ -209,9 +208,9 @@ def test_report_files_of_the_whole_history(spark, root):
     long = history.cohort_cells_long(spark, root)
     for name in names:
         report_type, cohort_type = name.rsplit("_", 2)[0].split("_", 1)
-        rows = [r["line"] for r in lines if r["file_name"] == name]
-        headers = [r for r in rows if r.startswith("cohort,cohort_size")]
-        assert len(headers) == 1
+        rows = [r["record"] for r in lines if r["file_name"] == name]
+        headers = [r["record_num"] for r in lines if r["file_name"] == name and r["record"].startswith("cohort,cohort_size")]
+        assert headers == [0]
         cohorts = long.filter((F.col("report_type") == report_type) & (F.col("cohort_type") == cohort_type)).select("cohort").distinct().count()
         assert len(rows) == cohorts + 1
 
@@ -277,7 +276,7 @@ def test_served_requests_get_six_files_and_a_manifest(spark, root, scratch_dir):
     assert ok
     manifest = spark.read.parquet(os.path.join(out, "manifest"))
     for rid in ok:
-        files = glob.glob(os.path.join(out, "files", f"request_id={rid}", "file_name=*"))
+        files = glob.glob(os.path.join(out, "files", f"request_id={rid}", "*.csv"))
         assert len(files) == 6
         assert manifest.filter(F.col("request_id") == rid).count() == 6
 
