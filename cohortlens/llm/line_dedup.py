@@ -38,14 +38,12 @@ def find_repeated_lines(
     )
     with similarity.early_cleanup(documents.sparkSession):
         different = lines.groupBy("id", "text").agg(F.count("*").alias("copies"))
-        sketches = (
-            different.select("id", "text")
-            .mapInArrow(
-                lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, signature binary"
-            )
-            .checkpoint()
-        )
-        _, classes = similarity.similar_texts(sketches, different, shingles, threshold, BANDS, BAND_VALUES)
+        sketches = different.mapInArrow(
+            lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, copies long, signature binary"
+        ).checkpoint()
+        # Grouped by id alone, the texts lie where the join with their candidates needs them.
+        texts = lines.groupBy("id").agg(F.first("text").alias("text"))
+        _, classes = similarity.similar_texts(sketches, texts, shingles, threshold, BANDS, BAND_VALUES, counted=False)
         grouped = (
             lines.select("doc", "line", "id")
             .join(classes.withColumnRenamed("node", "id"), "id", "left")

@@ -126,6 +126,39 @@ def similar_pairs(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> np
     return similar
 
 
+def similar_classes(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """For each text the first one that similar texts connect it to, itself if there is none before it.
+
+    Each text found similar is compared with those not yet connected to any, so near copies cost little.
+    """
+    texts = len(sizes)
+    different, number = np.unique(hashes, return_inverse=True)
+    pairs = np.unique(np.repeat(np.arange(texts), sizes) * len(different) + number)
+    owner, number = pairs // max(1, len(different)), pairs % max(1, len(different))
+    bounds = np.searchsorted(owner, np.arange(texts + 1))
+    distinct = np.diff(bounds)
+    root, held = np.full(texts, -1), np.zeros(len(different), dtype=bool)
+    free_owner, free_number = owner, number  # shingles of the texts that are not connected yet
+    for first in range(texts):
+        if root[first] >= 0:
+            continue
+        root[first], reached = first, [first]
+        while reached:
+            one = reached.pop()
+            own = number[bounds[one] : bounds[one + 1]]
+            held[own] = True
+            shared = np.bincount(free_owner, weights=held[free_number], minlength=texts)
+            held[own] = False
+            # The slack is that of similar_pairs.
+            similar = (shared > 0) & (shared >= threshold * (distinct[one] + distinct - shared) - 1e-9) & (root < 0)
+            if similar.any() or one == first:
+                root[similar] = first
+                reached += np.flatnonzero(similar).tolist()
+                free = root[free_owner] < 0
+                free_owner, free_number = free_owner[free], free_number[free]
+    return root
+
+
 def spanning_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes joined by the edges ``a``-``b``, the smallest node it is connected to."""
     root = np.arange(size)

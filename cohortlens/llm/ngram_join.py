@@ -64,22 +64,22 @@ def join_similar(
 
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    sketched = source.mapInArrow(
-        lambda b: similarity.sketch_batches(_with_content(b), shingles, trees * depth),
-        f"id {kind}, content binary, signature binary",
-    ).checkpoint()
-    worded = sketched.where("signature is not null")
-    contents = (
-        worded.groupBy("content")
-        .agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            F.min_by("signature", "id").alias("signature"),
+    with similarity.early_cleanup(documents.sparkSession):
+        sketched = source.mapInArrow(
+            lambda b: similarity.sketch_batches(_with_content(b), shingles, trees * depth),
+            f"id {kind}, content binary, signature binary",
+        ).checkpoint()
+        worded = sketched.where("signature is not null")
+        contents = (
+            worded.groupBy("content")
+            .agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                F.min_by("signature", "id").alias("signature"),
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
-    texts = source.join(contents.select("id", "copies"), "id")
-    links, classes = similarity.similar_texts(contents, texts, shingles, threshold, trees, depth)
+        links, classes = similarity.similar_texts(contents, source, shingles, threshold, trees, depth)
     by_text = (
         contents.drop("signature")
         .join(links, "id", "left")

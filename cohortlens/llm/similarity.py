@@ -182,22 +182,36 @@ def _exact_links(batches: Iterator[pa.RecordBatch], shingles: Shingler, threshol
             )
 
 
+def _exact_classes(batches: Iterator[pa.RecordBatch], shingles: Shingler, threshold: float) -> Iterator[pa.RecordBatch]:
+    """As :func:`_exact_links`, with the smallest similar text only: no comparison of texts that others connect."""
+    for table in whole_cells(batches):
+        table = table.combine_chunks()
+        cell = table.column("cell").to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        for first, last in zip(bounds, bounds[1:]):
+            rows = table.slice(first, last - first)
+            roots = minhash.similar_classes(*shingles(rows.column("text").to_pylist()), threshold)
+            linked = np.flatnonzero(np.bincount(roots, minlength=len(roots))[roots] > 1)
+            ids = rows.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(roots[linked]))], ["id", "root"])
+
+
 def least_agreement(threshold: float, compared: int, deviations: float = 5.5) -> int:
     """Signature values in which two texts at ``threshold`` agree, less that many standard deviations."""
     return int(compared * threshold - deviations * (compared * threshold * (1 - threshold)) ** 0.5)
 
 
 def similar_texts(
-    sketches: DataFrame, texts: DataFrame, shingles: Shingler, threshold: float, trees: int, depth: int
-) -> tuple[DataFrame, DataFrame]:
+    sketches: DataFrame, texts: DataFrame, shingles: Shingler, threshold: float, trees: int, depth: int, counted: bool = True
+) -> tuple[DataFrame | None, DataFrame]:
     """Links and classes of different texts.
 
-    ``sketches`` has ``id`` and ``signature`` of each text, ``texts`` its ``id``, ``text`` and number of
-    ``copies``. Each of ``trees`` parts of a signature, ``depth`` values long, is a key; texts with a common
-    key are candidates. Two texts are linked if their shingles have a Jaccard similarity of at least
-    ``threshold``; texts are in one class if links connect them. Returns ``id``, ``texts`` and
-    ``documents`` (the linked texts, and the copies that these have) for texts with links, and ``node``
-    and ``component`` (the smallest id of the class) for the same texts.
+    ``sketches`` has ``id``, ``signature`` and number of ``copies`` of each text, ``texts`` its ``id`` and
+    ``text``; rows may repeat. Each of ``trees`` parts of a signature, ``depth`` values long, is a key; texts
+    with a common key are candidates. Two texts are linked if their shingles have a Jaccard similarity of at
+    least ``threshold``; texts are in one class if links connect them. Returns ``id``, ``texts`` and
+    ``documents`` (the linked texts, and the copies that these have) for texts with links, unless these are
+    not ``counted``, and ``node`` and ``component`` (the smallest id of the class) for the same texts.
     """
     kind = texts.schema["id"].dataType.simpleString()
     # Candidates go by a hash of their id. Texts with the same hash are at worst compared in vain.
@@ -211,13 +225,13 @@ def similar_texts(
     edges = cells.mapInArrow(lambda b: _candidate_edges(b, threshold), "a long, b long")
     candidates = connected_components(edges).checkpoint()
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
-    groups = (
-        candidates.join(sizes, "component")
-        .join(texts.withColumn("node", number), "node")
-        .dropDuplicates(["node", "id"])
-        .drop("node")
-    )
+    # Everything else is known of the candidates before the texts move, which they do once, whatever their number.
+    wanted = sketches.select("id", "copies", number.alias("node")).join(candidates.join(sizes, "component"), "node").drop("node")
+    groups = texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"])
     cells = _by_cell(in_cells(groups, "component", "size", TEXT_BLOCK).drop("component", "size"))
+    if not counted:
+        found = cells.mapInArrow(lambda b: _exact_classes(b, shingles, threshold), f"id {kind}, root {kind}").checkpoint()
+        return None, connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     found = cells.mapInArrow(
         lambda b: _exact_links(b, shingles, threshold), f"id {kind}, texts long, documents long, root {kind}"
     ).checkpoint()

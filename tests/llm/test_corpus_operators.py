@@ -222,3 +222,19 @@ def test_pipeline(spark, scratch_dir):
     assert {r["doc_id"] for r in packed.collect()} == kept[3]
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs.limit(0), scratch_dir).count()
+
+
+def test_classes_equal_those_of_all_similar_pairs():
+    pick = random.Random(6)
+    for _ in range(100):
+        base = ["".join(pick.choices("abc ", k=60)) for _ in range(3)]
+        texts = []
+        for _ in range(pick.randrange(1, 25)):
+            text = list(pick.choice(base))
+            for _ in range(pick.randrange(4)):
+                text[pick.randrange(60)] = pick.choice("xyz")
+            texts.append("".join(text))
+        shingles = minhash.character_shingles(texts, 5)
+        for threshold in (0.5, 0.8):
+            want = minhash.spanning_roots(len(texts), *np.nonzero(minhash.similar_pairs(*shingles, threshold)))
+            assert (minhash.similar_classes(*shingles, threshold) == want).all()
