@@ -37,9 +37,9 @@ def find_repeated_lines(
         .withColumn("id", F.unhex(F.md5("text")))
     )
     with similarity.early_cleanup(documents.sparkSession):
-        different = lines.groupBy("id", "text").agg(F.count("*").alias("copies"))
+        different = lines.select("id", "text").distinct()
         sketches = different.mapInArrow(
-            lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, copies long, signature binary"
+            lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, signature binary"
         ).checkpoint()
         # Grouped by id alone, the texts lie where the join with their candidates needs them.
         texts = lines.groupBy("id").agg(F.first("text").alias("text"))

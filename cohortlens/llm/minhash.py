@@ -159,6 +159,29 @@ def similar_classes(hashes: np.ndarray, sizes: np.ndarray, threshold: float) ->
     return root
 
 
+def classes_in_groups(hashes: np.ndarray, sizes: np.ndarray, group: np.ndarray, threshold: float) -> np.ndarray:
+    """As :func:`similar_classes`, for texts that are compared only within their ``group``; groups lie together.
+
+    In most groups all texts are similar to the first one, which is found for all groups at once.
+    """
+    texts = len(sizes)
+    bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+    first = np.repeat(bounds[:-1], np.diff(bounds))
+    different, number = np.unique(hashes, return_inverse=True)
+    held = np.unique(np.repeat(np.arange(texts), sizes) * len(different) + number)
+    owner, number = held // max(1, len(different)), held % max(1, len(different))
+    distinct = np.bincount(owner, minlength=texts)
+    wanted = first[owner] * len(different) + number
+    common = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+    shared = np.bincount(owner, weights=common, minlength=texts)
+    similar = (shared > 0) & (shared >= threshold * (distinct + distinct[first] - shared) - 1e-9)
+    roots, ends = first.copy(), np.append(0, np.cumsum(sizes))
+    for a, b in zip(bounds, bounds[1:]):
+        if not similar[a:b].all():
+            roots[a:b] = a + similar_classes(hashes[ends[a] : ends[b]], sizes[a:b], threshold)
+    return roots
+
+
 def spanning_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes joined by the edges ``a``-``b``, the smallest node it is connected to."""
     root = np.arange(size)

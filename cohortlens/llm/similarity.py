@@ -182,18 +182,28 @@ def _exact_links(batches: Iterator[pa.RecordBatch], shingles: Shingler, threshol
             )
 
 
+def _cell_ranges(cell: np.ndarray, lengths: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
+    """Row ranges of whole cells with about ``most`` characters, at least one cell each."""
+    bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+    held = np.append(0, np.cumsum(lengths))[bounds]
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(held, held[first] + most, side="right")) - 1)
+        yield int(bounds[first]), int(bounds[last])
+        first = last
+
+
 def _exact_classes(batches: Iterator[pa.RecordBatch], shingles: Shingler, threshold: float) -> Iterator[pa.RecordBatch]:
-    """As :func:`_exact_links`, with the smallest similar text only: no comparison of texts that others connect."""
+    """As :func:`_exact_links`, with the first similar text only: no comparison of texts that others connect."""
     for table in whole_cells(batches):
         table = table.combine_chunks()
-        cell = table.column("cell").to_numpy()
-        bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
-        for first, last in zip(bounds, bounds[1:]):
-            rows = table.slice(first, last - first)
-            roots = minhash.similar_classes(*shingles(rows.column("text").to_pylist()), threshold)
+        cells, texts = table.column("cell").to_numpy(), table.column("text").to_pylist()
+        ids = table.column("id").combine_chunks()
+        for first, last in _cell_ranges(cells, np.fromiter(map(len, texts), np.int64, len(texts))):
+            roots = minhash.classes_in_groups(*shingles(texts[first:last]), cells[first:last], threshold)
             linked = np.flatnonzero(np.bincount(roots, minlength=len(roots))[roots] > 1)
-            ids = rows.column("id").combine_chunks()
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(roots[linked]))], ["id", "root"])
+            pair = [ids.take(pa.array(rows + first)) for rows in (linked, roots[linked])]
+            yield pa.RecordBatch.from_arrays(pair, ["id", "root"])
 
 
 def least_agreement(threshold: float, compared: int, deviations: float = 5.5) -> int:
@@ -206,12 +216,11 @@ def similar_texts(
 ) -> tuple[DataFrame | None, DataFrame]:
     """Links and classes of different texts.
 
-    ``sketches`` has ``id``, ``signature`` and number of ``copies`` of each text, ``texts`` its ``id`` and
-    ``text``; rows may repeat. Each of ``trees`` parts of a signature, ``depth`` values long, is a key; texts
+    ``sketches`` has ``id``, ``signature`` and, if links are ``counted``, number of ``copies`` of each text,
+    ``texts`` its ``id`` and ``text``; rows may repeat. Each of ``trees`` parts of a signature, ``depth`` values long, is a key; texts
     with a common key are candidates. Two texts are linked if their shingles have a Jaccard similarity of at
     least ``threshold``; texts are in one class if links connect them. Returns ``id``, ``texts`` and
-    ``documents`` (the linked texts, and the copies that these have) for texts with links, unless these are
-    not ``counted``, and ``node`` and ``component`` (the smallest id of the class) for the same texts.
+    ``documents`` (the linked texts, and the copies that these have) for texts with links, if counted, and ``node`` and ``component`` (the smallest id of the class) for the same texts.
     """
     kind = texts.schema["id"].dataType.simpleString()
     # Candidates go by a hash of their id. Texts with the same hash are at worst compared in vain.
@@ -226,7 +235,8 @@ def similar_texts(
     candidates = connected_components(edges).checkpoint()
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     # Everything else is known of the candidates before the texts move, which they do once, whatever their number.
-    wanted = sketches.select("id", "copies", number.alias("node")).join(candidates.join(sizes, "component"), "node").drop("node")
+    known = candidates.join(sizes, "component")
+    wanted = sketches.drop("signature", "content").withColumn("node", number).join(known, "node").drop("node")
     groups = texts.join(wanted.hint("merge"), "id").dropDuplicates(["id"])
     cells = _by_cell(in_cells(groups, "component", "size", TEXT_BLOCK).drop("component", "size"))
     if not counted:

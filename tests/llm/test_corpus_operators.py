@@ -238,3 +238,7 @@ def test_classes_equal_those_of_all_similar_pairs():
         for threshold in (0.5, 0.8):
             want = minhash.spanning_roots(len(texts), *np.nonzero(minhash.similar_pairs(*shingles, threshold)))
             assert (minhash.similar_classes(*shingles, threshold) == want).all()
+            group = np.sort([pick.randrange(4) for _ in texts])
+            similar = minhash.similar_pairs(*shingles, threshold) & (group[:, None] == group)
+            want = minhash.spanning_roots(len(texts), *np.nonzero(similar))
+            assert (minhash.classes_in_groups(*shingles, group, threshold) == want).all()
