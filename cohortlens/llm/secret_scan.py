@@ -43,8 +43,12 @@ KNOWN_IDENTIFIER = re.compile(
 # Words run at 3 or more characters per token, random strings at about 1.5.
 MAX_CHARACTERS_PER_TOKEN = 2.2
 
-# Shortest random strings. Of ordinary words, 9% of those with 14 or 15 letters look random and 5% with 16 or 17.
-# Names joined by separators, as in x86_64-linux, need more characters to tell.
+# Long words of languages that the vocabulary knows little run at about 2, so letters of one case, as words have
+# them, must cost more. That leaves 0.4% of words with 16 letters or more, and finds nine in ten random strings.
+MAX_IN_ONE_CASE = 1.9
+ONE_CASE = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+# Shortest random strings. Names joined by separators, as in x86_64-linux, need more characters to tell.
 LEAST_WITH_DIGITS, LEAST_LETTERS, LEAST_JOINED = 12, 16, 20
 
 # Shorter parts between separators may well belong to a key.
@@ -65,11 +69,11 @@ def is_random(text: str, ranks: str) -> bool:
         return False
     if not text.isalnum() and not re.search("[0-9]", text):  # short words and their separators look random
         return False
-    return not _has_words(text, ranks)
+    return not _has_words(text, ranks, MAX_IN_ONE_CASE if ONE_CASE.fullmatch(text) else MAX_CHARACTERS_PER_TOKEN)
 
 
-def _has_words(text: str, ranks: str) -> bool:
-    return len(text) > MAX_CHARACTERS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(text))
+def _has_words(text: str, ranks: str, limit: float = MAX_CHARACTERS_PER_TOKEN) -> bool:
+    return len(text) > limit * len(_encoding(ranks).encode_ordinary(text))
 
 
 def random_parts(run: str, ranks: str) -> list[tuple[int, int]]:
@@ -146,7 +150,10 @@ def secret_spans(text: Column, ranks: str) -> Column:
 
 
 def scan_secrets(documents: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and ``secrets``, the spans found in its whole text."""
+    """One row per document: its id and ``secrets``, the spans found in its whole text.
+
+    Null and empty texts have none. Repeated rows are scanned each on their own; other columns are ignored.
+    """
     return documents.select(F.col(id_col), secret_spans(F.col(text_col), ranks).alias("secrets"))
 
 
