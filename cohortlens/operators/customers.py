@@ -13,6 +13,8 @@ report can be computed from that rollup, which is far smaller than the lines.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,22 +101,16 @@ def customer_first_purchase(report: DataFrame, scope=()) -> DataFrame:
 
 # Sampled emails per fill bucket when choosing bucket bounds; more gives more even buckets.
 BOUND_SAMPLES_PER_BUCKET = 20
-# Customer tables up to this many rows are filled as one bucket (one task, checked by a count);
-# larger ones are cut into sampled email ranges.
-SINGLE_BUCKET_CUSTOMERS = 1_000_000
 
 
-def email_bucket_bounds(
-    customers: DataFrame, buckets: int, single_bucket_limit: int = SINGLE_BUCKET_CUSTOMERS, seed: int = 7
-) -> list[str]:
+def email_bucket_bounds(customers: DataFrame, buckets: int, seed: int = 7) -> list[str]:
     """Sorted email bounds that split customers into about ``buckets`` even, ordered buckets.
 
-    No bounds (a single bucket) for tables of at most ``single_bucket_limit`` rows.
-    Otherwise taken from a random sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets``
-    emails, so what reaches the driver is bounded by the bucket count, not by the data.
+    Taken from a random sample of at most ``2 * BOUND_SAMPLES_PER_BUCKET * buckets`` emails, so what
+    reaches the driver is bounded by the bucket count, not by the data.
     """
     total = customers.count()
-    if total <= single_bucket_limit or buckets <= 1:
+    if not total or buckets <= 1:
         return []
     wanted = BOUND_SAMPLES_PER_BUCKET * buckets
     fraction = min(1.0, wanted / total)
@@ -126,9 +122,18 @@ def email_bucket_bounds(
     return sorted(set(sample[step::step]))
 
 
-def fill_first_product(
-    customers: DataFrame, scope=(), buckets: int | None = None, single_bucket_limit: int = SINGLE_BUCKET_CUSTOMERS
-) -> DataFrame:
+def _bucket_of(value: Column, bounds: list[str]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, found in two steps of a square root each."""
+    if not bounds:
+        return F.lit(0)
+    step = math.isqrt(len(bounds) - 1) + 1
+    blocks = [bounds[i : i + step] for i in range(0, len(bounds), step)]
+    block = F.size(F.filter(F.lit([b[0] for b in blocks]), lambda x: x <= value))
+    inside = F.size(F.filter(F.get(F.array(*(F.lit(b) for b in blocks)), block - 1), lambda x: x <= value))
+    return F.when(block == 0, 0).otherwise((block - 1) * step + inside)
+
+
+def fill_first_product(customers: DataFrame, scope=(), buckets: int | None = None) -> DataFrame:
     """Fill missing first products from neighbouring customers in email order.
 
     A customer without any product title takes the first product of the nearest earlier
@@ -138,9 +143,7 @@ def fill_first_product(
     With a ``scope`` (such as a brand), each scope is filled on its own.
 
     Customers are cut into ``buckets`` ordered email ranges whose bounds come from a sample
-    (:func:`email_bucket_bounds`), and filled within each bucket; a table of at most
-    ``single_bucket_limit`` customers, checked by a count, is one bucket. The value carried into a bucket
-    comes from a summary with one row per (scope, bucket), so no task holds more than one bucket
+    (:func:`email_bucket_bounds`), and filled within each bucket. The value carried into a bucket comes from a summary with one row per (scope, bucket), so no task holds more than one bucket
     of customers. The bucket of a customer is a fixed function of its email, so every read of
     the customers agrees on it. Adds ``first_product`` (filled), ``own_first_product`` and
     ``borrowed``. Reads ``customers`` three times (count, sample, fill): pass a stored table.
@@ -149,10 +152,7 @@ def fill_first_product(
     spark = customers.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     email = F.col("customer_email")
-    bounds = email_bucket_bounds(customers, buckets, single_bucket_limit)
-    bucket = (
-        F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= email)) if bounds else F.lit(0)
-    )
+    bucket = _bucket_of(email, email_bucket_bounds(customers, buckets))
     ranged = customers.withColumnRenamed("first_product", "own_first_product").withColumn("_bucket", bucket)
     own = F.col("own_first_product")
     summary = ranged.groupBy(*scope, "_bucket").agg(

@@ -71,7 +71,7 @@ def test_fill_matches_a_global_fill_across_many_buckets(spark):
     rows = list(dict(rows).items())
     rows[0] = ("", None)
     customers = spark.createDataFrame(rows, "customer_email string, first_product string")
-    got = {r["customer_email"]: (r["first_product"], r["borrowed"]) for r in fill_first_product(customers, buckets=13, single_bucket_limit=0).collect()}
+    got = {r["customer_email"]: (r["first_product"], r["borrowed"]) for r in fill_first_product(customers, buckets=13).collect()}
     want = _brute_fill(rows)
     own = dict(rows)
     assert {e: p for e, (p, _) in got.items()} == want
@@ -81,7 +81,7 @@ def test_fill_matches_a_global_fill_across_many_buckets(spark):
 def test_fill_with_leading_gap_takes_the_nearest_later_product(spark):
     rows = [("a", None), ("b", None), ("c", "X"), ("d", None), ("e", "Y")]
     customers = spark.createDataFrame(rows, "customer_email string, first_product string")
-    got = {r["customer_email"]: r["first_product"] for r in fill_first_product(customers, buckets=3, single_bucket_limit=0).collect()}
+    got = {r["customer_email"]: r["first_product"] for r in fill_first_product(customers, buckets=3).collect()}
     assert got == {"a": "X", "b": "X", "c": "X", "d": "X", "e": "Y"}
 
 
@@ -90,13 +90,13 @@ def test_single_bucket_fill_agrees_with_many_buckets(spark):
     # Made-up customers, most without a product.
     rows = list(dict((f"v{rng.randrange(10**5):05d}", rng.choice([None, None, "A", "B"])) for _ in range(200)).items())
     customers = spark.createDataFrame(rows, "customer_email string, first_product string")
-    one = sorted(fill_first_product(customers).collect())
-    many = sorted(fill_first_product(customers, buckets=9, single_bucket_limit=0).collect())
+    one = sorted(fill_first_product(customers, buckets=1).collect())
+    many = sorted(fill_first_product(customers, buckets=9).collect())
     assert one == many
 
 
 def test_fill_stays_within_scope(spark):
     rows = [("s1", "a", "X"), ("s1", "b", None), ("s2", "a", None), ("s2", "c", "Z")]
     customers = spark.createDataFrame(rows, "brand string, customer_email string, first_product string")
-    got = {(r["brand"], r["customer_email"]): r["first_product"] for r in fill_first_product(customers, ["brand"], buckets=2, single_bucket_limit=0).collect()}
+    got = {(r["brand"], r["customer_email"]): r["first_product"] for r in fill_first_product(customers, ["brand"], buckets=2).collect()}
     assert got == {("s1", "a"): "X", ("s1", "b"): "X", ("s2", "a"): "Z", ("s2", "c"): "Z"}
