@@ -62,7 +62,7 @@ def decode_export(content: bytes) -> str:
         return content.decode("iso-8859-1")
 
 
-def _records(text: str) -> Iterator[list[str]]:
+def csv_records(text: str) -> Iterator[list[str]]:
     """CSV records of ``text``. Only LF and CRLF end a record: a lone CR is part of its field.
 
     The ``csv`` module ends records at a lone CR, so an unused character stands in for it.
@@ -84,7 +84,7 @@ def parse_export(file_id: int, upload_id: int, content: bytes) -> list[dict]:
                      row_num=None, header=None, fields=None)]
 
     try:
-        records = [r for r in _records(decode_export(content)) if r]
+        records = [r for r in csv_records(decode_export(content)) if r]
     except csv.Error as e:
         return rejected(f"malformed CSV: {e}")
     if not records:
