@@ -95,8 +95,9 @@ def cells_with_sizes(cells: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def returns_by_month_cohort(report: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Per first-purchase month: customers, those with a repeat purchase on a later date, and their median wait.
+def days_until_return(report: DataFrame, labelled: DataFrame, cohort: str) -> DataFrame:
+    """Per customer the ``cohort``, the date of the ``first`` purchase and the ``days`` until a repeat purchase on a
+    later date, null if there is none.
 
     Lines are first rolled up per customer and date, so a customer with many lines adds few rows to the join.
     """
@@ -105,15 +106,39 @@ def returns_by_month_cohort(report: DataFrame, labelled: DataFrame) -> DataFrame
         F.max("order_id").alias("max_order_id"),
         F.count_if(F.col("order_id").isNull()).alias("lines_without_order"),
     )
-    facts = labelled.select("customer_email", "first_order_id", "first_purchase_day", "month_cohort")
-    wait = F.date_diff("date", F.col("first_purchase_day").cast("date"))
-    waits = (
+    first = F.col("first_purchase_day").cast("date").alias("first")
+    facts = labelled.select("customer_email", "first_order_id", first, F.col(cohort).alias("cohort"))
+    wait = F.date_diff("date", "first")
+    return (
         dates.join(facts, "customer_email")
-        .groupBy("customer_email", "month_cohort")
+        .groupBy("customer_email", "cohort", "first")
         .agg(F.min(F.when(holds_repeat() & (wait > 0), wait)).alias("days"))
     )
-    return waits.groupBy(F.col("month_cohort").alias("cohort")).agg(
+
+
+def returns_by_month_cohort(report: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per first-purchase month: customers, those with a repeat purchase on a later date, and their median wait."""
+    return days_until_return(report, labelled, "month_cohort").groupBy("cohort").agg(
         F.count("*").alias("cohort_size"),
         F.count("days").alias("returned_customers"),
         F.median("days").alias("median_days"),
     )
+
+
+def return_curve(waits: DataFrame, last_day: Column) -> DataFrame:
+    """Share of each cohort's customers who are back within so many days, by the product-limit estimate.
+
+    ``waits`` comes from :func:`days_until_return`. Customers who are not back count only for the days until
+    ``last_day``, the end of the history, so recent ones are not taken for lost. One row per ``cohort`` and number
+    of ``days`` after which someone came back. Customers are counted per day before the days are put in order.
+    """
+    watched = F.coalesce("days", F.date_diff(last_day, "first"))
+    daily = waits.groupBy("cohort", watched.alias("days")).agg(F.count("*").alias("n"), F.count("days").alias("returned"))
+    later = Window.partitionBy("cohort").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("cohort").orderBy("days")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far)
+    return (
+        daily.withColumn("at_risk", F.sum("n").over(later))
+        .where("returned > 0")
+        .select("cohort", "days", "at_risk", "returned", (1 - away).alias("share_returned"))
+    )

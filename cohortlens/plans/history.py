@@ -19,6 +19,8 @@ from cohortlens.operators.cells import (
     OFFSET,
     cells_with_sizes,
     customer_month_cells,
+    days_until_return,
+    return_curve,
     returns_by_month_cohort,
     with_cumulative_revenue,
 )
@@ -390,6 +392,14 @@ def time_to_second_purchase(spark: SparkSession, root: str) -> DataFrame:
     return returns_by_month_cohort(model.report, _line_customers(model, fill=False))
 
 
+def return_curve_by_first_product(spark: SparkSession, root: str) -> DataFrame:
+    """How soon customers of each first product come back, with those who may still do so taken into account."""
+    model = line_model(spark, root)
+    waits = days_until_return(model.report, _line_customers(model, fill=True), "product_cohort")
+    last_day = model.kept.agg(F.max("sale_day").cast("date").alias("day")).first()["day"]
+    return return_curve(waits, F.lit(last_day).cast("date"))
+
+
 # Approximate counts -------------------------------------------------------------------------
 
 # Relative standard deviation of the distinct-count sketches; 5% error is five deviations.

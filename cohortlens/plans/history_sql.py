@@ -284,3 +284,20 @@ FROM (
   FROM labelled GROUP BY customer_email
 ) GROUP BY cohort"""
 )
+RETURN_CURVE_BY_FIRST_PRODUCT_SQL = _with(
+    """, waits AS (
+  SELECT any_value(product_cohort) AS cohort,
+    min(date_diff('day', CAST(first_purchase_day AS DATE), CAST(sale_day AS DATE)))
+      FILTER (WHERE NOT is_first_purchase AND CAST(sale_day AS DATE) > CAST(first_purchase_day AS DATE)) AS gap,
+    date_diff('day', CAST(any_value(first_purchase_day) AS DATE), (SELECT CAST(max(sale_day) AS DATE) FROM kept)) AS watched
+  FROM labelled GROUP BY customer_email
+), steps AS (
+  SELECT g.cohort, g.gap AS days, count(*) AS at_risk, count(*) FILTER (WHERE w.gap = g.gap) AS returned
+  FROM (SELECT DISTINCT cohort, gap FROM waits WHERE gap IS NOT NULL) g
+  JOIN waits w ON w.cohort = g.cohort AND coalesce(w.gap, w.watched) >= g.gap
+  GROUP BY g.cohort, g.gap
+)
+SELECT cohort, CAST(days AS INTEGER) AS days, at_risk, returned,
+  1 - (SELECT product(1 - e.returned / e.at_risk) FROM steps e WHERE e.cohort = s.cohort AND e.days <= s.days) AS share_returned
+FROM steps s"""
+)

@@ -40,6 +40,7 @@ JOBS = [
     "align_report_rows",
     "sales_line_quality_profile",
     "time_to_second_purchase",
+    "return_curve_by_first_product",
 ]
 
 
