@@ -40,6 +40,22 @@ def test_files_hold_exact_records_under_their_names(spark, scratch_dir):
     )
 
 
+def test_reports_are_rendered_once_for_all_requests_of_a_brand(spark, scratch_dir, monkeypatch):
+    rendered, render = [], service.render_report_records
+    monkeypatch.setattr(service, "render_report_records", lambda reports, keys: rendered.append(reports.count()) or render(reports, keys))
+    rows = [(s, "Month", "Revenue", c, 2, k, float(k)) for s in ("Lumo", "Tov") for c in ("2024-02", "2024-01") for k in (10, 2)]
+    at = dt.datetime(2025, 1, 2, 3, 4, 5)
+    runs = spark.createDataFrame([(i, "Lumo" if i else "Tov", at) for i in range(120)], "request_id long, scope string, run_ts timestamp_ntz")
+    for _ in range(2):  # a second run replaces the files
+        service.write_requested_files(spark.createDataFrame(rows, f"scope string, {REPORT}"), runs, f"{scratch_dir}/files")
+    assert rendered == [len(rows)] * 2
+    for i in range(120):
+        folder = f"{scratch_dir}/files/request_id={i}"
+        assert [n for n in os.listdir(folder) if not n.startswith(".")] == ["Revenue_Month_20250102_030405.csv"]
+        with open(f"{folder}/Revenue_Month_20250102_030405.csv", encoding="utf-8") as file:
+            assert file.read() == "cohort,cohort_size,2,10\n2024-01,2,2.0,10.0\n2024-02,2,2.0,10.0\n"
+
+
 def test_requests_served_in_two_runs(spark, scratch_dir):
     root = data_root("sf0.001")
     requests = tables.report_requests(spark, root)
