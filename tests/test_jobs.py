@@ -242,6 +242,22 @@ def test_stream_in_several_micro_batches_equals_batch(spark, con, scratch_dir, r
     assert_same_rows(got, want)
 
 
+def test_lines_that_come_again_in_a_later_batch_count_once(spark, scratch_dir):
+    """Keys of merged lines are kept in a table, not in streaming state that grows with the history."""
+    schema = streaming.LINE_SCHEMA
+    first = (1, 1, "o1", "2024-01-05", "a@x.example", "Lamp", "5")
+    for i, rows in enumerate([[first, first], [first, (1, 2, "o2", "2023-12-05", "a@x.example", "Bowl", "7")]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/arrivals/part{i}")
+        stream = streaming.read_line_stream(spark, f"{scratch_dir}/arrivals/*")
+        streaming.maintain_rollup(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", True)
+    latest = streaming.latest_version(spark, f"{scratch_dir}/out")
+    cells = spark.read.parquet(f"{latest}/cells").collect()
+    assert sorted((c["cohort"], c["months_since_first_purchase"], float(c["revenue"])) for c in cells) == [
+        ("2023-12", 0, 7.0), ("2023-12", 1, 5.0),
+    ]
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
 def test_all_brands_equals_single_brand_bundles(spark, root, scratch_dir):
     uploads, lines, files = tables.uploads(spark, root), tables.export_lines(spark, root), tables.export_files(spark, root)
     brands = tables.brands(spark, root)
