@@ -1,5 +1,6 @@
 """Raw export files, the upload catalog and duplicate uploads, on small made-up inputs."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,8 @@ def test_name_matches_for_any_key(spark):
     assert [(r["scope"], r["upload_id"]) for r in found] == [
         ("r1", 1), ("r1", 2), ("r1", 4), ("r2", 2), ("r3", 1), ("r3", 2), ("r3", 3), ("r3", 4), ("r4", 4),
     ]
+
+
+def test_files_of_a_batch_are_parsed_one_at_a_time():
+    batch = pd.DataFrame({"file_id": [1, 2, 3], "upload_id": [1, 2, 3], "content": [b"day\n1\n", b"", b"day\n2\n3\n"]})
+    assert [len(records) for records in X._parse_batches(iter([batch]))] == [1, 1, 2]
