@@ -8,7 +8,7 @@ order. Each match of the split pattern is encoded on its own.
 from __future__ import annotations
 
 import codecs
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,6 @@ class ByteCodec:
     """Encodes and decodes with one rank file."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        table = {bytes([b]): c for b, c in byte_characters().items()}
-        written = {token: "".join(table[token[i : i + 1]] for i in range(len(token))) for token in ranks}
-        vocab = {written[token]: rank for token, rank in ranks.items()}
-        self._tokenizer = Tokenizer(BPE(vocab, [(written[a], written[b]) for a, b in _merges(ranks)]))
         self._latin_to_byte_characters = {b: c for b, c in byte_characters().items() if chr(b) != c}
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
@@ -48,6 +44,15 @@ class ByteCodec:
             self._lengths[rank] = len(token)
         self._words = WordTable(self._encode_words)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Made when a word is first encoded: workers that only decode do without it."""
+        ranks = {token: rank for rank, token in self._bytes.items()}
+        table = {bytes([b]): c for b, c in byte_characters().items()}
+        written = {token: "".join(table[token[i : i + 1]] for i in range(len(token))) for token in ranks}
+        vocab = {written[token]: rank for token, rank in ranks.items()}
+        return Tokenizer(BPE(vocab, [(written[a], written[b]) for a, b in _merges(ranks)]))
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         mapped = [w.encode().decode("latin-1").translate(self._latin_to_byte_characters) for w in words]
         found = self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)
