@@ -1,8 +1,8 @@
 """Byte-level BPE encoding with character offsets, and decoding back to bytes or text.
 
-The vocabulary is a rank file. The ``tokenizers`` library does the merging: bytes are mapped to its
-byte characters, and every pair of tokens whose joined bytes form a token becomes a merge, in rank
-order. Each match of the split pattern is encoded on its own.
+The vocabulary is a rank file. The ``tiktoken`` library splits and merges: each match of the split
+pattern is encoded on its own. Nothing is remembered between texts, so a worker's memory does not grow
+with the number of different words.
 """
 
 from __future__ import annotations
@@ -12,61 +12,51 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
-from cohortlens.llm.vocabulary import byte_characters, read_ranks
-from cohortlens.llm.words import WordTable, pieces, pretokens
+from cohortlens.llm.vocabulary import read_ranks
+from cohortlens.llm.words import pieces, pretokens
 
 ID_TYPE = np.dtype("<u4")
 
-
-def _merges(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
-    """All pairs of tokens that join to a token, in the order of the token's rank."""
-    return [
-        (token[:cut], token[cut:])
-        for token in sorted(ranks, key=ranks.__getitem__)
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    ]
+# A contraction, a word or a number with its leading space, a run of other signs, or white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteCodec:
     """Encodes and decodes with one rank file."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._latin_to_byte_characters = {b: c for b, c in byte_characters().items() if chr(b) != c}
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self._lengths[rank] = len(token)
-        self._words = WordTable(self._encode_words)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        """Made when a word is first encoded: workers that only decode do without it."""
-        ranks = {token: rank for rank, token in self._bytes.items()}
-        table = {bytes([b]): c for b, c in byte_characters().items()}
-        written = {token: "".join(table[token[i : i + 1]] for i in range(len(token))) for token in ranks}
-        vocab = {written[token]: rank for token, rank in ranks.items()}
-        return Tokenizer(BPE(vocab, [(written[a], written[b]) for a, b in _merges(ranks)]))
+    def _tokenizer(self) -> tiktoken.Encoding:
+        """Made when a text is first encoded: workers that only decode do without it."""
+        return self._encoding(SPLIT)
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """For texts that are split already."""
+        return self._encoding(r"[\s\S]+")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        mapped = [w.encode().decode("latin-1").translate(self._latin_to_byte_characters) for w in words]
-        found = self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in self._bytes.items()}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        self._words.trim()
-        ids = []
-        for piece in pieces(text):
-            words = pretokens(piece)
-            self._words.learn(words)
-            ids.append(b"".join(map(self._words.__getitem__, words)))
-        return b"".join(ids)
+        return b"".join(ids.astype(ID_TYPE, copy=False).tobytes() for piece in pieces(text) for ids in self._encode(piece))
+
+    def _encode(self, piece: str) -> list[np.ndarray]:
+        try:
+            return [self._tokenizer.encode_to_numpy(piece, disallowed_special=())]
+        except ValueError:  # the library's pattern cannot take in white space of a million characters
+            return [self._unsplit.encode_to_numpy(word, disallowed_special=()) for word in pretokens(piece)]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -97,7 +87,7 @@ def encoded(text: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([codec(ranks).encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array((codec(ranks).encode(t.as_py() or "") for t in texts), pa.binary())
 
     return encode.asNondeterministic()(text)  # so that several uses of the column encode once
 
@@ -107,7 +97,7 @@ def decoded(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else codec(ranks).decode(i) for i in packed.to_pylist()], pa.binary())
+        return pa.array((codec(ranks).decode(i.as_py()) if i.is_valid else None for i in packed), pa.binary())
 
     return decode(ids)
 
