@@ -258,6 +258,21 @@ def test_lines_that_come_again_in_a_later_batch_count_once(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
 
 
+def test_first_purchases_of_a_stream_are_kept_per_customer(spark, scratch_dir):
+    """A late line moves the first purchase; made-up lines, one of which comes twice."""
+    first = (1, 1, "o1", "2024-01-05", "a@x.example", "Lamp", "5")
+    late = (1, 2, None, "2023-12-05", "a@x.example", "Bowl", "7")
+    for i, rows in enumerate([[first, first], [first, late]]):
+        spark.createDataFrame(rows, streaming.LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/arrivals/part{i}")
+        stream = streaming.read_line_stream(spark, f"{scratch_dir}/arrivals/*")
+        streaming.maintain_customers(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    latest = streaming.latest_version(spark, f"{scratch_dir}/out")
+    (customer,) = spark.read.parquet(f"{latest}/customers").collect()
+    assert (customer["first_order_id"], customer["first_product"], customer["lines"]) == ("o1", "Bowl", 2)
+    assert customer["first_purchase_day"] == dt.datetime(2023, 12, 5)
+    assert not os.path.exists(f"{latest}/rollup")
+
+
 def test_all_brands_equals_single_brand_bundles(spark, root, scratch_dir):
     uploads, lines, files = tables.uploads(spark, root), tables.export_lines(spark, root), tables.export_files(spark, root)
     brands = tables.brands(spark, root)
