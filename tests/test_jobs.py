@@ -273,6 +273,16 @@ def test_first_purchases_of_a_stream_are_kept_per_customer(spark, scratch_dir):
     assert not os.path.exists(f"{latest}/rollup")
 
 
+def test_customer_merge_keeps_one_waiting_row_per_customer(spark, scratch_dir, monkeypatch):
+    """Made-up lines of three months, which one batch sums up to a single row."""
+    rows = [(1, n, f"o{n}", f"2024-0{n}-05", "a@x.example", "Lamp", "5") for n in (1, 2, 3)]
+    uploads = spark.createDataFrame([(1, dt.datetime(2024, 4, 1))], "upload_id long, uploaded_at timestamp_ntz")
+    waiting = []
+    monkeypatch.setattr(incremental, "write_nothing", lambda spark, path: waiting.extend(spark.read.parquet(path).collect()))
+    incremental.merge_customers(spark, uploads, spark.createDataFrame(rows, streaming.LINE_SCHEMA), f"{scratch_dir}/state")
+    assert [(r["first_order_id"], r["lines"]) for r in waiting] == [("o1", 3)]
+
+
 def test_all_brands_equals_single_brand_bundles(spark, root, scratch_dir):
     uploads, lines, files = tables.uploads(spark, root), tables.export_lines(spark, root), tables.export_files(spark, root)
     brands = tables.brands(spark, root)
