@@ -1,3 +1,6 @@
+import math
+import re
+
 import pytest
 
 from cohortlens.operators import customers
@@ -28,3 +31,11 @@ def test_lines_of_a_customer_are_shuffled_once(spark):
     cleaned = customers.clean_history(lines, by_customer=True)
     plan = histories(cleaned)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_more_lines_get_more_tasks(spark, monkeypatch):
+    lines = export_lines(spark, data_root("sf0.001"))
+    monkeypatch.setattr(customers, "LINES_PER_TASK", 100)
+    plan = customers.per_customer(lines, histories)._jdf.queryExecution().executedPlan().toString()
+    tasks = math.ceil(lines.count() / 100)
+    assert re.search(rf"hashpartitioning\(customer_email#\d+, {tasks}\)", plan)
