@@ -1,6 +1,7 @@
 """The skew-safe join and ranking, and the bucketed product fill, against brute force."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,15 @@ def test_fill_stays_within_scope(spark):
     customers = spark.createDataFrame(rows, "brand string, customer_email string, first_product string")
     got = {(r["brand"], r["customer_email"]): r["first_product"] for r in fill_first_product(customers, ["brand"], buckets=2).collect()}
     assert got == {("s1", "a"): "X", ("s1", "b"): "X", ("s2", "a"): "Z", ("s2", "c"): "Z"}
+
+
+def test_fill_shuffles_other_columns_of_borrowers_only(spark):
+    rows = [("a", None, 1), ("b", "X", None), ("c", None, None), ("d", "Y", 4)]
+    customers = spark.createDataFrame(rows, "customer_email string, first_product string, orders int")
+    filled = fill_first_product(customers, buckets=2)
+    got = {r["customer_email"]: (r["first_product"], r["orders"], r["borrowed"]) for r in filled.collect()}
+    assert got == {"a": ("X", 1, True), "b": ("X", None, False), "c": ("X", None, True), "d": ("Y", 4, False)}
+    sorted_rows = re.findall(r"Window \[[^\n]*", filled._jdf.queryExecution().optimizedPlan().toString())
+    assert sorted_rows
+    lined_up = filled._jdf.queryExecution().optimizedPlan().toString().split(sorted_rows[0])[1].splitlines()[1]
+    assert "CASE WHEN isnull" in lined_up and "orders#" in lined_up
