@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +11,38 @@ from cohortlens.operators.lines import SALES_FIELDS
 
 EXPORT = ["source", "upload_id"]
 
+# Alike lines with more than this share of all lines are frequent. There are at most 1 / FREQUENT_SHARE sets of them.
+FREQUENT_SHARE = 0.001
+
+# Lines that one task compares, few enough to be sorted in memory.
+LINES_PER_TASK = 250_000
+
 
 def count_sales_once(lines: DataFrame) -> DataFrame:
     """The lines of stacked exports without those that another export holds too, and in how many ``exports`` each is.
 
     Lines are alike if all their sales fields are equal, nulls included. Alike lines of one export are separate
     sales; in different exports they are the same sales seen again. So of alike lines, those of the export with
-    most of them stay: on a tie that of the smallest ``upload_id``, then of a raw file.
+    most of them stay: on a tie that of the smallest ``upload_id``, then of a raw file. Loaded lines may come with
+    copies of retried rows, which count once.
 
-    Alike lines are counted per export before they are compared, and lines are joined with the export that keeps
-    them, so a line that occurs very often adds one row per export to the comparison.
+    Alike lines come to one task, so lines are shuffled once. Those that occur very often, such as blank ones, are
+    gathered per export first. Reads ``lines`` four times.
     """
-    held = lines.groupBy(*SALES_FIELDS, *EXPORT).agg(F.count("*").alias("n"))
-    best = F.min(F.struct((-F.col("n")).alias("rank"), "upload_id", "source"))
-    chosen = held.groupBy(*SALES_FIELDS).agg(best.alias("best"), F.count("*").alias("exports"))
-    keepers = chosen.select(*SALES_FIELDS, "best.source", "best.upload_id", "exports").alias("keeper")
-    same = reduce(and_, (F.col(f"line.{c}").eqNullSafe(F.col(f"keeper.{c}")) for c in [*EXPORT, *SALES_FIELDS]))
-    return lines.alias("line").join(keepers, same).select("line.*", "exports")
+    sale = F.xxhash64(*SALES_FIELDS)
+    found = lines.select(sale.alias("sale")).stat.freqItems(["sale"], FREQUENT_SHARE).first()[0] or []
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    few = _kept_sales(lines.where(~sale.isin(found)).repartition(tasks, *SALES_FIELDS))
+    return few.unionByName(_kept_sales(lines.where(sale.isin(found))))
+
+
+def _kept_sales(lines: DataFrame) -> DataFrame:
+    rows = F.collect_list("row_num")
+    held = lines.groupBy(*SALES_FIELDS, *EXPORT).agg(
+        F.when(F.col("source") == "lines", F.array_distinct(rows)).otherwise(rows).alias("rows")
+    )
+    best = F.min(F.struct((-F.size("rows")).alias("rank"), "upload_id", "source", "rows"))
+    kept = held.groupBy(*SALES_FIELDS).agg(best.alias("best"), F.count("*").alias("exports"))
+    return kept.select(
+        "best.source", "best.upload_id", F.explode("best.rows").alias("row_num"), *SALES_FIELDS, "exports"
+    )

@@ -3,10 +3,18 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from cohortlens.operators import overlaps
 from cohortlens.operators.overlaps import count_sales_once
 from cohortlens.plans import catalog
 from tests.support import data_root
 
+SCHEMA = (
+    "source string, upload_id long, row_num long, order_id string, day string, customer_email string, "
+    "product_title string, total_sales string"
+)
+
 
 def _merged(rows):
     alike = defaultdict(list)
@@ -27,11 +35,27 @@ def test_each_sale_counts_once(spark):
         for n in range(120)
     ]
     rows += [("lines", 9, 1, "x", None, None, None, None), ("file", 9, 1, "x", None, None, None, None)]
-    schema = "source string, upload_id long, row_num long, order_id string, day string, customer_email string, product_title string, total_sales string"
-    got = count_sales_once(spark.createDataFrame(rows, schema)).collect()
+    got = count_sales_once(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got), key=repr) == _merged(rows)
 
 
+@pytest.mark.parametrize("share", [0.9, 0.05, 0.0001])  # no, some and all lines are frequent
+def test_frequent_lines_are_merged_like_others(spark, monkeypatch, share):
+    monkeypatch.setattr(overlaps, "FREQUENT_SHARE", share)
+    rows = [("lines", 1 + n % 3, n, None, None, None, None, None) for n in range(40)]
+    rows += [(("file", "lines")[n % 2], n % 5, n, str(n % 20), "2024-01-01", "a@example.com", "Mug", "5") for n in range(80)]
+    retried = [row for row in rows if row[0] == "lines"]
+    got = overlaps.count_sales_once(spark.createDataFrame(rows + retried, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=repr) == _merged(rows)
+
+
+def test_lines_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "FREQUENT_SHARE", 0.9)
+    lines = spark.createDataFrame([("lines", 1, n, str(n), None, None, "Mug", "5") for n in range(9)], SCHEMA)
+    plan = overlaps.count_sales_once(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Exchange ") <= 3  # two are for frequent lines
+
+
 def test_history_of_a_folder(spark):
     root = data_root("odd")
     rows = [tuple(r) for r in catalog.union_sales_exports(spark, root).collect()]
