@@ -7,6 +7,10 @@ of every group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,13 @@ BANDS = 18
 BAND_VALUES = 5
 
 
+def _different_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches without rows that repeat an id of their batch."""
+    for batch in batches:
+        _, first = np.unique(batch.column("id").dictionary_encode().indices.to_numpy(), return_index=True)
+        yield batch.take(pa.array(first))
+
+
 def find_repeated_lines(
     documents: DataFrame, threshold: float = 0.8, characters: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -37,10 +48,16 @@ def find_repeated_lines(
         .withColumn("id", F.unhex(F.md5("text")))
     )
     with similarity.early_cleanup(documents.sparkSession):
-        different = lines.select("id", "text").distinct()
-        sketches = different.mapInArrow(
-            lambda b: similarity.sketch_batches(b, shingles, BANDS * BAND_VALUES), "id binary, signature binary"
-        ).checkpoint()
+        # Signatures are shorter than lines, so copies from different batches are dropped after sketching.
+        sketches = (
+            lines.select("id", "text")
+            .mapInArrow(
+                lambda b: similarity.sketch_batches(_different_lines(b), shingles, BANDS * BAND_VALUES),
+                "id binary, signature binary",
+            )
+            .distinct()
+            .checkpoint()
+        )
         # Grouped by id alone, the texts lie where the join with their candidates needs them.
         texts = lines.groupBy("id").agg(F.first("text").alias("text"))
         _, classes = similarity.similar_texts(sketches, texts, shingles, threshold, BANDS, BAND_VALUES, counted=False)

@@ -242,3 +242,21 @@ def test_classes_equal_those_of_all_similar_pairs():
             similar = minhash.similar_pairs(*shingles, threshold) & (group[:, None] == group)
             want = minhash.spanning_roots(len(texts), *np.nonzero(similar))
             assert (minhash.classes_in_groups(*shingles, group, threshold) == want).all()
+
+
+def test_lines_are_not_shuffled_to_be_sketched(spark, monkeypatch):
+    """Copies of a line within a batch are sketched once, those of other batches are dropped afterwards."""
+    shuffled = []
+    frames = type(spark.range(1))
+    sketch = frames.mapInArrow
+
+    def watched(rows, *args, **kwargs):
+        shuffled.append("Exchange" in rows._jdf.queryExecution().executedPlan().toString())
+        return sketch(rows, *args, **kwargs)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    rows = [(n, f"the same line of text\n{n * 7919} is another") for n in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = line_dedup.find_repeated_lines(documents.repartition(3).localCheckpoint()).where("line = 0").collect()
+    assert {(r.keep_doc_id, r.keep_line) for r in found} == {(0, 0)} and len(found) == 30
+    assert not shuffled[0]
